@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.codes import COHORT_EARLY, PHARMACY_NDC
 from cohortkit.operators.cohort import first_date_lines, patient_summary, select_cohort
 from cohortkit.operators.therapy import therapy_fills
-from cohortkit.plans import cohorts, progression, quality, reports, therapy
+from cohortkit.plans import cohorts, estimates, progression, quality, reports, therapy
 from cohortkit.sources import claims as src
 
 
@@ -66,27 +66,16 @@ def metastatic_excluding_late_onset(spark: SparkSession, data_dir: str) -> DataF
     return cohorts.metastatic_excluding_late_onset(_cohort(spark, data_dir))
 
 
-def sample_patient(cohort_lines: DataFrame) -> F.Column:
-    """A patient to look up: the smallest cohort patient id, as a scalar subquery."""
-    return cohort_lines.select(F.min("patient_id")).scalar()
-
-
 def patient_diagnosis_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnosis codes and drug brand of each cohort line of the smallest cohort patient id."""
     cohort = _cohort(spark, data_dir)
-    return cohorts.patient_diagnosis_history(cohort, sample_patient(cohort))
-
-
-def missing_procedure_patient(cohort_lines: DataFrame) -> F.Column:
-    """The smallest patient id with a first-date cohort line lacking a procedure code."""
-    lines = first_date_lines(cohort_lines).where(F.col("procedure_code").isNull())
-    return lines.select(F.min("patient_id")).scalar()
+    return cohorts.patient_diagnosis_history(cohort, cohorts.sample_patient(cohort))
 
 
 def patient_missing_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-date cohort lines without a procedure code, for one patient who has some."""
     cohort = _cohort(spark, data_dir)
-    return cohorts.patient_missing_procedure(cohort, missing_procedure_patient(cohort))
+    return cohorts.patient_missing_procedure(cohort, cohorts.missing_procedure_patient(cohort))
 
 
 def first_service_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,3 +278,22 @@ def claim_charge_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.review_list_audit(src.patient_list(spark, data_dir), src.medical_claims(spark, data_dir))
+
+
+# Estimates ------------------------------------------------------------------------
+
+
+def approx_cohort_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_cohort_size(_cohort(spark, data_dir))
+
+
+def approx_patients_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_patients_per_year(_cohort(spark, data_dir))
+
+
+def approx_procedure_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_procedure_patients(first_date_lines(_cohort(spark, data_dir)))
+
+
+def approx_progression_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_progression_gap_quantiles(_intervals(spark, data_dir))

@@ -142,6 +142,17 @@ FIRST_SERVICE_FLAG_SQL = (
 )
 
 
+def sample_patient(cohort_lines: DataFrame) -> Column:
+    """A patient to look up: the smallest cohort patient id, as a scalar subquery."""
+    return cohort_lines.select(F.min(PATIENT)).scalar()
+
+
+def missing_procedure_patient(cohort_lines: DataFrame) -> Column:
+    """The smallest patient id with a first-date cohort line lacking a procedure code."""
+    lines = first_date_lines(cohort_lines).where(F.col("procedure_code").isNull())
+    return lines.select(F.min(PATIENT)).scalar()
+
+
 def history_sql(patient_sql: str) -> str:
     """Reference SQL of ``patient_diagnosis_history``; ``patient_sql`` is a SQL scalar."""
     pid = patient_sql
@@ -171,3 +182,9 @@ __all__ = [
     "patient_missing_procedure",
     "first_service_flag",
 ]
+
+
+PATIENT_DIAGNOSIS_HISTORY_SQL = history_sql("(SELECT min(patient_id) FROM cohort)")
+PATIENT_MISSING_PROCEDURE_SQL = missing_procedure_sql(
+    "(SELECT min(patient_id) FROM first_lines WHERE procedure_code IS NULL)"
+)

@@ -209,39 +209,69 @@ def merge_by_key(spark: SparkSession, table: str, updates: DataFrame, key: Seque
 class MonthlyAppender:
     """Grow a table one delivery month per commit, resumable after a stop.
 
-    Layout under ``root``: ``data/<month>/`` holds each month's rows and ``commits/`` is
-    a Parquet log with one row per committed month.  A month's rows are written (an
-    overwrite of its own folder, so a retried month never doubles) before its commit
-    row; readers see only committed months.
+    Layout under ``root``: ``data/_delivery=<month>/`` holds each month's rows and
+    ``commits/<month>`` is an empty marker file per committed month.  Pending months are
+    written in one distributed job with dynamic partition overwrite (a retried month
+    replaces its own folder, so it never doubles), and then committed one by one in
+    ascending order.  Readers see only committed months.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    @property
-    def _log(self) -> str:
-        return f"{self.root}/commits"
-
     def _data(self, month: str) -> str:
         if not re.fullmatch(r"[0-9A-Za-z_-]+", month):
             raise ValueError(f"not a plain month label: {month!r}")
-        return f"{self.root}/data/{month}"
+        return f"{self.root}/data/_delivery={month}"
 
     def committed(self) -> list[str]:
-        if not path_has_data(self.spark, self._log):
+        fs, p = _fs(self.spark, f"{self.root}/commits")
+        if not fs.exists(p):
             return []
-        return sorted(r[0] for r in self.spark.read.parquet(self._log).select("month").distinct().collect())
-
-    def append(self, month: str, rows: DataFrame) -> None:
-        if month in self.committed():
-            return
-        rows.write.mode("overwrite").option("compression", "snappy").parquet(self._data(month))
-        log = self.spark.createDataFrame([(month,)], "month string").coalesce(1)
-        log.write.mode("append").parquet(self._log)
+        return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+    def _commit(self, month: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        fs, _ = _fs(self.spark, self.root)
+        tmp = jvm.org.apache.hadoop.fs.Path(f"{self.root}/commits/.{month}.tmp")
+        final = jvm.org.apache.hadoop.fs.Path(f"{self.root}/commits/{month}")
+        fs.create(tmp, True).close()
+        if not fs.rename(tmp, final) and not fs.exists(final):
+            raise OSError(f"could not commit month {month}")
+
+    def append(self, rows: DataFrame, month_column: str, months: Sequence[str]) -> list[str]:
+        """Write the rows of ``months`` (those not committed yet), then commit each month."""
+        pending = sorted(set(months) - set(self.committed()))
+        if not pending:
+            return []
+        for m in pending:
+            self._data(m)
+        batch = rows.where(F.col(month_column).isin(pending)).withColumn("_delivery", F.col(month_column))
+        (
+            batch.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "snappy")
+            .partitionBy("_delivery")
+            .parquet(f"{self.root}/data")
+        )
+        for m in pending:
+            self._commit(m)
+        return pending
 
     def read(self, schema: T.StructType) -> DataFrame:
+        """The committed months' rows, under ``schema``."""
         months = self.committed()
         if not months:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[self._data(m) for m in months])
+        fs, _ = _fs(self.spark, self.root)
+        jvm = self.spark.sparkContext._jvm
+        present = [m for m in months if fs.exists(jvm.org.apache.hadoop.fs.Path(self._data(m)))]
+        if not present:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[self._data(m) for m in present])
+
+
+def read_saved(spark: SparkSession, path: str) -> DataFrame:
+    """Read a saved Parquet table back by its path."""
+    return spark.read.parquet(path)
