@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortkit.functions.codes import COHORT_EARLY, PHARMACY_NDC
 from cohortkit.operators.cohort import first_date_lines, patient_summary, select_cohort

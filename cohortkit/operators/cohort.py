@@ -31,10 +31,19 @@ def select_cohort(
 
 
 def is_metastatic(codes: Iterable[str] = METASTATIC, column: str = "diagnosis_code_2") -> Column:
-    """Line predicate: the secondary diagnosis is exactly one of ``codes`` (NULL is not)."""
+    """Line predicate: the secondary diagnosis is exactly one of ``codes`` (NULL is not).
+
+    Never NULL, so it can be negated and aggregated.  For row filters use
+    ``metastatic_filter``, which the Parquet scan can evaluate.
+    """
     return F.coalesce(in_codes(column, codes), F.lit(False))
 
 
+def metastatic_filter(codes: Iterable[str] = METASTATIC, column: str = "diagnosis_code_2") -> Column:
+    """Row filter for metastatic lines, in a form pushed down to the Parquet scan."""
+    return in_codes(column, codes)
+
+
 def distinct_patients(lines: DataFrame, patient: str = PATIENT) -> DataFrame:
     """The distinct non-NULL patient ids of some lines."""
     return lines.where(F.col(patient).isNotNull()).select(patient).distinct()

@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from cohortkit.functions.codes import COHORT, COHORT_EARLY, DRUG_NDC, METASTATIC, sql_list
 from cohortkit.operators.cohort import (
     PATIENT,
-    SERVICE_DATE,
     distinct_patients,
     first_date_lines,
     flag_first_date,
-    is_metastatic,
+    metastatic_filter,
     patient_summary,
     select_cohort,
 )
-from cohortkit.operators.joins import keep_matching
+from cohortkit.operators.skew import keep_matching_spread
 from cohortkit.plans.sql_common import (
     COHORT_CTE,
     FIRST_CTE,
@@ -46,11 +45,11 @@ COHORT_SIZE_EARLY_SQL = (
 def cohort_patient_claims(claims: DataFrame, codes: Iterable[str] = COHORT) -> DataFrame:
     """Every line, of any code, of a patient with at least one cohort line.
 
-    A left semi join on the patient id; the hot-patient partition of the claims side is
-    split by adaptive skew-join handling, and the cohort side is one row per patient.
+    A left semi join on the patient id, with the lines of hot patient tokens spread
+    over salt buckets (``operators.skew``) so that no task receives all of them.
     """
     patients = distinct_patients(select_cohort(claims, codes))
-    return keep_matching(claims, patients, PATIENT)
+    return keep_matching_spread(claims, patients, PATIENT)
 
 
 COHORT_PATIENT_CLAIMS_SQL = with_ctes(COHORT_CTE) + (
@@ -81,7 +80,7 @@ DRUG_CODE_PATIENT_LINES_SQL = (
 
 def metastatic_patients(cohort_lines: DataFrame, codes: Iterable[str] = METASTATIC) -> DataFrame:
     """Distinct non-NULL patients with a metastatic cohort line, dated or not."""
-    return distinct_patients(cohort_lines.where(is_metastatic(codes)))
+    return distinct_patients(cohort_lines.where(metastatic_filter(codes)))
 
 
 METASTATIC_PATIENTS_SQL = with_ctes(COHORT_CTE, MET_CTE) + (
@@ -170,18 +169,6 @@ def missing_procedure_sql(patient_sql: str) -> str:
     )
 
 
-__all__ = [
-    "SERVICE_DATE",
-    "cohort_size",
-    "cohort_patient_claims",
-    "claims_by_drug_name",
-    "drug_code_patient_lines",
-    "metastatic_patients",
-    "metastatic_excluding_late_onset",
-    "patient_diagnosis_history",
-    "patient_missing_procedure",
-    "first_service_flag",
-]
 
 
 PATIENT_DIAGNOSIS_HISTORY_SQL = history_sql("(SELECT min(patient_id) FROM cohort)")

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.codes import METASTATIC, PHARMACY_NDC, THERAPIES, sql_list
 from cohortkit.functions.flags import flag
-from cohortkit.operators.cohort import PATIENT, SERVICE_DATE, distinct_patients, flag_first_date, is_metastatic
+from cohortkit.operators.cohort import PATIENT, SERVICE_DATE, distinct_patients, flag_first_date, metastatic_filter
 from cohortkit.operators.joins import keep_matching
-from cohortkit.operators.therapy import BRAND, FILL_DATE, first_fills, net_paid, therapy_fills
+from cohortkit.operators.skew import keep_matching_spread
+from cohortkit.operators.therapy import BRAND, FILL_DATE, first_fills, net_paid
 from cohortkit.plans.sql_common import COHORT_CTE, FILLS_CTE, MET_CTE, METASTATIC_IN, THERAPIES_IN, with_ctes
 
 
@@ -38,7 +39,7 @@ def flagged_pharmacy(
 ) -> DataFrame:
     """Pharmacy claims of cohort patients with ``first_diagnosis`` (on the patient's first
     fill date) and ``secondary_diagnosis`` (metastatic diagnosis on the claim) flags."""
-    mine = keep_matching(rx, distinct_patients(cohort_lines), PATIENT)
+    mine = keep_matching_spread(rx, distinct_patients(cohort_lines), PATIENT)
     flagged = flag_first_date(mine, name="first_diagnosis", date=FILL_DATE)
     return flagged.withColumn("secondary_diagnosis", flag(F.col("diagnosis_code").isin(list(codes))))
 
@@ -82,8 +83,8 @@ def treated_metastatic_patients(
     The year test compares the date with 1 January so that it reaches the Parquet scan.
     """
     since = F.lit(f"{from_year:04d}-01-01").cast("date")
-    met = distinct_patients(cohort_lines.where(is_metastatic(codes) & (F.col(SERVICE_DATE) >= since)))
-    treated = rx.where(F.col(BRAND).isin(list(therapies))).select(PATIENT)
+    met = distinct_patients(cohort_lines.where(metastatic_filter(codes) & (F.col(SERVICE_DATE) >= since)))
+    treated = distinct_patients(rx.where(F.col(BRAND).isin(list(therapies))))
     return met.join(treated, PATIENT, "left_semi").agg(F.count(F.lit(1)).alias("patients"))
 
 
@@ -96,7 +97,7 @@ TREATED_METASTATIC_PATIENTS_SQL = with_ctes(COHORT_CTE, MET_CTE) + (
 def metastatic_onset(cohort_lines: DataFrame, codes: Iterable[str] = METASTATIC) -> DataFrame:
     """Per non-NULL patient: ``metastatic_date``, the earliest dated metastatic line."""
     return (
-        cohort_lines.where(is_metastatic(codes) & F.col(PATIENT).isNotNull() & F.col(SERVICE_DATE).isNotNull())
+        cohort_lines.where(metastatic_filter(codes) & F.col(PATIENT).isNotNull() & F.col(SERVICE_DATE).isNotNull())
         .groupBy(PATIENT)
         .agg(F.min(SERVICE_DATE).alias("metastatic_date"))
     )

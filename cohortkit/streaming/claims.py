@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.codes import COHORT, METASTATIC, THERAPIES
-from cohortkit.operators.cohort import PATIENT, SERVICE_DATE, is_metastatic, patient_summary, select_cohort
+from cohortkit.operators.cohort import PATIENT, SERVICE_DATE, metastatic_filter, patient_summary, select_cohort
 from cohortkit.plans.progression import patient_funnel
 from cohortkit.plans.reports import new_patients_per_year
 
@@ -50,7 +50,7 @@ def patient_funnel_result(summary: DataFrame) -> DataFrame:
 def metastatic_onset_state(lines: DataFrame, codes: Iterable[str] = COHORT, met_codes: Iterable[str] = METASTATIC) -> DataFrame:
     """Per patient with a metastatic cohort line: earliest dated metastatic line and the
     earliest receipt date among metastatic lines (keys: patient_id)."""
-    met = select_cohort(lines, codes).where(is_metastatic(met_codes) & F.col(PATIENT).isNotNull())
+    met = select_cohort(lines, codes).where(metastatic_filter(met_codes) & F.col(PATIENT).isNotNull())
     return met.groupBy(PATIENT).agg(
         F.min(SERVICE_DATE).alias("metastatic_date"), F.min(RECEIVED).alias("first_seen_received")
     )
