@@ -1,7 +1,9 @@
 """Fast estimates with bounded error, for trend reports over very large inputs.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``): one pass, a fixed few
-kilobytes of state per group, merged across partitions, independent of input order.
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``): one pass,
+a fixed few kilobytes of state per group (an object buffer, so the per-row update stays
+cheap), merged across partitions, independent of input order.  The sketches are
+mergeable, so stored per-day sketches can later be combined with ``hll_union_agg``.
 Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``), whose
 answers are actual input values with a rank error of at most ``1 / accuracy``.
 """
@@ -14,15 +16,15 @@ from pyspark.sql import functions as F
 from cohortkit.functions.codes import COHORT_EARLY
 from cohortkit.operators.cohort import PATIENT, SERVICE_DATE
 
-# Relative standard deviation of the distinct-count sketches: 1% (so 5% is five sigma).
-DISTINCT_RSD = 0.01
+# Sketch size: 2^14 registers, a relative standard error of about 0.8% (5% is six sigma).
+HLL_LG_K = 14
 
 # Rank accuracy of the quantile summaries: rank error at most 1/1000 of the group size.
 QUANTILE_ACCURACY = 1000
 
 
 def _approx_patients() -> F.Column:
-    return F.approx_count_distinct(PATIENT, rsd=DISTINCT_RSD).cast("long").alias("patients")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(PATIENT, HLL_LG_K)).cast("long").alias("patients")
 
 
 def approx_cohort_size(cohort_lines: DataFrame) -> DataFrame:

@@ -165,32 +165,25 @@ DIAGNOSIS_CODE_PREVALENCE_SQL = with_ctes(COHORT_CTE) + (
 )
 
 
-def code_pairs(codes_column: str = "diagnosis_array") -> F.Column:
-    """Every unordered pair of distinct non-NULL codes of a list, as (code_a < code_b) structs."""
+def code_pairs(lines: DataFrame, codes_column: str = "diagnosis_array", keep: tuple[str, ...] = (PATIENT,)) -> DataFrame:
+    """Every unordered pair of distinct non-NULL codes of each line's code list, as
+    ``code_a < code_b``, with the ``keep`` columns of the line.
+
+    The sorted distinct list is computed once per line; each code is paired with the
+    codes after it by two generators.  A list holds at most five codes, hence at most
+    ten pairs per line.
+    """
     codes = F.array_sort(F.array_distinct(F.filter(codes_column, lambda c: c.isNotNull())))
-    n = F.size(codes)
-    pairs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), n - 1),
-            lambda i: F.transform(
-                F.slice(codes, i + 1, n - i),
-                lambda b: F.struct(F.element_at(codes, i).alias("code_a"), b.alias("code_b")),
-            ),
-        )
+    listed = lines.select(*keep, codes.alias("_codes")).where(F.size("_codes") >= 2)
+    firsts = listed.select(*keep, "_codes", F.posexplode("_codes").alias("_pos", "code_a"))
+    return firsts.select(
+        *keep, "code_a", F.explode(F.slice("_codes", F.col("_pos") + 2, F.size("_codes"))).alias("code_b")
     )
-    return F.when(n >= 2, pairs).otherwise(F.array())
 
 
 def diagnosis_pair_counts(claims: DataFrame) -> DataFrame:
-    """Lines and patients per pair of different codes on one line, over all lines.
-
-    A line has at most five codes, hence at most ten pairs; pairs are built with
-    higher-order functions inside the JVM.
-    """
-    pairs = claims.select(PATIENT, F.explode(code_pairs()).alias("pair")).select(
-        PATIENT, "pair.code_a", "pair.code_b"
-    )
-    return pairs.groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("lines"), _patients())
+    """Lines and patients per pair of different codes on one line, over all lines."""
+    return code_pairs(claims).groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("lines"), _patients())
 
 
 DIAGNOSIS_PAIR_COUNTS_SQL = (
