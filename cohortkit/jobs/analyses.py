@@ -129,6 +129,11 @@ def diagnosis_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.diagnosis_pair_counts(src.medical_claims(spark, data_dir))
 
 
+def metastatic_site_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients and lines per metastatic site group (lymph nodes, lung, liver, brain, bone, other)."""
+    return reports.metastatic_site_profile(_cohort(spark, data_dir))
+
+
 def payer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.payer_mix(_cohort(spark, data_dir))
 

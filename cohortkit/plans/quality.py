@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,22 +15,28 @@ from cohortkit.operators.dedup import distinct_rows, latest_versions
 from cohortkit.plans.sql_common import COHORT_CTE, MET_CTE, with_ctes
 
 
-def claims_quality_report(claims: DataFrame) -> DataFrame:
+# A delivered line is identified by its file, claim number and line number: rows equal in
+# these columns are exact copies (the same file loaded twice).
+COPY_KEY = ("vendorfilename", "vendor_claim_number", "service_number")
+
+
+def claims_quality_report(claims: DataFrame, copy_key: Sequence[str] | None = COPY_KEY) -> DataFrame:
     """Per delivery file month: lines, missing ids and dates, exact repeats, late
     arrivals (received more than 180 days after service) and distinct patients.
 
-    Lines are first counted per distinct row (all columns), which gives the repeats;
-    every other measure is then a weighted sum over those distinct rows.
+    Repeats are lines minus distinct lines.  With ``copy_key`` (columns whose equality
+    implies equal rows) distinct lines are counted on those few columns, so only they
+    are shuffled; with ``None`` every column is compared.  Everything else is one
+    aggregation over the rows.
     """
-    counted = claims.groupBy(*claims.columns).agg(F.count(F.lit(1)).alias("_n"))
-    n = F.col("_n")
+    identity = F.struct(*[F.col(c) for c in (copy_key or claims.columns)])
     late = F.datediff("vendor_received_date", SERVICE_DATE) > 180
-    return counted.groupBy("vendorfilemonth").agg(
-        F.sum(n).cast("long").alias("lines"),
-        F.sum(F.when(F.col(PATIENT).isNull(), n).otherwise(0)).cast("long").alias("missing_patient"),
-        F.sum(F.when(F.col(SERVICE_DATE).isNull(), n).otherwise(0)).cast("long").alias("missing_service_date"),
-        (F.sum(n) - F.count(F.lit(1))).cast("long").alias("repeated_lines"),
-        F.sum(F.when(late, n).otherwise(0)).cast("long").alias("late_lines"),
+    return claims.groupBy("vendorfilemonth").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col(PATIENT).isNull()).alias("missing_patient"),
+        F.count_if(F.col(SERVICE_DATE).isNull()).alias("missing_service_date"),
+        (F.count(F.lit(1)) - F.count_distinct(identity)).alias("repeated_lines"),
+        F.count_if(F.coalesce(late, F.lit(False))).alias("late_lines"),
         F.count_distinct(PATIENT).alias("patients"),
     )
 

@@ -8,11 +8,12 @@ a patient holding many lines costs one row per input partition.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.codes import COHORT_EARLY, METASTATIC_PATTERNS, like_any, sql_list
+from cohortkit.functions.codes import COHORT_EARLY, METASTATIC, METASTATIC_PATTERNS, like_any, sql_list
 from cohortkit.operators.cohort import PATIENT, SERVICE_DATE, first_date_lines, first_dates
 from cohortkit.plans.sql_common import COHORT_CTE, FIRST_CTE, FIRST_LINES_CTE, with_ctes
 
@@ -254,3 +255,43 @@ YOY_PATIENT_GROWTH_SQL = (
     "FROM y LEFT JOIN y p ON p.year = y.year - 1"
 )
 
+
+
+# Site groups of secondary (metastatic) diagnosis codes, by code prefix, ICD-10 then
+# ICD-9: lymph nodes C77 / 196, lung C780 / 1970, liver C787 / 1977, brain C793 / 1983,
+# bone C795 / 1985.  Other metastatic codes fall in "other".
+METASTATIC_SITES = (
+    ("lymph_nodes", ("C77", "196")),
+    ("lung", ("C780", "1970")),
+    ("liver", ("C787", "1977")),
+    ("brain", ("C793", "1983")),
+    ("bone", ("C795", "1985")),
+)
+
+
+def metastatic_site(column: str = "diagnosis_code_2") -> F.Column:
+    """Site group of a secondary code by prefix; "other" when no prefix matches."""
+    expr = None
+    for site, prefixes in METASTATIC_SITES:
+        test = reduce(lambda a, b: a | b, [F.col(column).startswith(p) for p in prefixes])
+        expr = F.when(test, F.lit(site)) if expr is None else expr.when(test, F.lit(site))
+    return expr.otherwise(F.lit("other"))
+
+
+def metastatic_site_profile(cohort_lines: DataFrame, codes: Iterable[str] = METASTATIC) -> DataFrame:
+    """Patients and metastatic lines per site group; a patient counts under each site seen."""
+    met = cohort_lines.where(F.col("diagnosis_code_2").isin(list(codes)))
+    return met.groupBy(metastatic_site().alias("site")).agg(
+        _patients(), F.count(F.lit(1)).alias("lines")
+    )
+
+
+METASTATIC_SITE_PROFILE_SQL = with_ctes(COHORT_CTE) + (
+    "SELECT CASE "
+    + " ".join(
+        "WHEN " + " OR ".join(f"starts_with(diagnosis_code_2, '{p}')" for p in prefixes) + f" THEN '{site}'"
+        for site, prefixes in METASTATIC_SITES
+    )
+    + " ELSE 'other' END AS site, count(DISTINCT patient_id) AS patients, count(*) AS lines "
+    f"FROM cohort WHERE diagnosis_code_2 IN ({sql_list(METASTATIC)}) GROUP BY 1"
+)
