@@ -16,40 +16,48 @@ keys only.  The join then runs on ``(key, salt)``: no bucket holds more than abo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_SHARE = 0.001
 
 
+def salt_buckets(rows_per_key: Column, total: Column, hot_share: float = HOT_SHARE) -> Column:
+    """Salt buckets of a key: ``ceil(rows / (hot_share * total))`` for a key holding more
+    than ``hot_share`` of all rows, else NULL (a cold key).  At most ``1 / hot_share``
+    keys can be hot."""
+    limit = total * F.lit(hot_share)
+    return F.when(rows_per_key > limit, F.ceil(rows_per_key / limit).cast("int"))
+
+
 def hot_keys(rows: DataFrame, key: str, hot_share: float = HOT_SHARE) -> DataFrame:
     """Keys holding more than ``hot_share`` of all rows, with their salt bucket count.
 
-    At most ``1 / hot_share`` keys can qualify, so the result is safe to broadcast.
-    The per-key counts are partially aggregated before their shuffle.
+    The per-key counts are partially aggregated before their shuffle; at most
+    ``1 / hot_share`` keys qualify, so the result is safe to broadcast.
     """
     total = rows.select(F.count(F.lit(1))).scalar()
-    limit = total * F.lit(hot_share)
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") > limit).select(
-        key, F.ceil(F.col("_rows") / limit).cast("int").alias("_buckets")
+    return counts.select(key, salt_buckets(F.col("_rows"), total, hot_share).alias("_buckets")).where(
+        F.col("_buckets").isNotNull()
     )
 
 
-def keep_matching_spread(
-    rows: DataFrame, keys: DataFrame, key: str, hot_share: float = HOT_SHARE
-) -> DataFrame:
-    """``rows`` whose ``key`` appears in ``keys`` (a left semi join), with hot keys spread
-    over salt buckets.  Columns and multiplicities of ``rows`` are unchanged."""
-    hot = F.broadcast(hot_keys(rows, key, hot_share))
+def semi_join_bucketed(rows: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` is in ``keyed`` (one row per key, with ``_buckets`` set for
+    hot keys and NULL for cold ones), joined on ``(key, salt)``.
+
+    Only hot keys carry buckets, so the broadcast list of them is bounded by the
+    hot-key rule.  Columns and multiplicities of ``rows`` are unchanged.
+    """
+    hot = F.broadcast(keyed.where(F.col("_buckets").isNotNull()).select(key, "_buckets"))
     marked = rows.join(hot, key, "left")
     salt = F.when(
         F.col("_buckets").isNotNull(),
         F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col("_buckets")),
     ).otherwise(F.lit(0)).cast("int")
     left = marked.withColumn("_salt", salt).drop("_buckets")
-    key_list = keys.select(key).where(F.col(key).isNotNull()).distinct()
-    right = key_list.join(hot, key, "left").select(
+    right = keyed.select(
         key,
         F.explode(
             F.when(F.col("_buckets").isNotNull(), F.sequence(F.lit(0), F.col("_buckets") - 1)).otherwise(
@@ -58,3 +66,11 @@ def keep_matching_spread(
         ).alias("_salt"),
     )
     return left.join(right, [key, "_salt"], "left_semi").select(*rows.columns)
+
+
+def keep_matching_spread(rows: DataFrame, keys: DataFrame, key: str, hot_share: float = HOT_SHARE) -> DataFrame:
+    """``rows`` whose ``key`` appears in ``keys`` (a left semi join), with the rows of hot
+    keys spread over salt buckets."""
+    key_list = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    keyed = key_list.join(F.broadcast(hot_keys(rows, key, hot_share)), key, "left")
+    return semi_join_bucketed(rows, keyed, key)

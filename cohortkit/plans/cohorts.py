@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.codes import COHORT, COHORT_EARLY, DRUG_NDC, METASTATIC, sql_list
+from cohortkit.functions.codes import COHORT, COHORT_EARLY, DRUG_NDC, METASTATIC, in_codes, sql_list
 from cohortkit.operators.cohort import (
     PATIENT,
     distinct_patients,
@@ -17,7 +17,7 @@ from cohortkit.operators.cohort import (
     patient_summary,
     select_cohort,
 )
-from cohortkit.operators.skew import keep_matching_spread
+from cohortkit.operators.skew import salt_buckets, semi_join_bucketed
 from cohortkit.plans.sql_common import (
     COHORT_CTE,
     FIRST_CTE,
@@ -46,10 +46,23 @@ def cohort_patient_claims(claims: DataFrame, codes: Iterable[str] = COHORT) -> D
     """Every line, of any code, of a patient with at least one cohort line.
 
     A left semi join on the patient id, with the lines of hot patient tokens spread
-    over salt buckets (``operators.skew``) so that no task receives all of them.
+    over salt buckets (``operators.skew``) so that no task receives all of them.  One
+    per-patient aggregation yields both the cohort patients and the line counts that
+    identify hot tokens.
     """
-    patients = distinct_patients(select_cohort(claims, codes))
-    return keep_matching_spread(claims, patients, PATIENT)
+    per_patient = (
+        claims.where(F.col(PATIENT).isNotNull())
+        .groupBy(PATIENT)
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.max(F.coalesce(in_codes("diagnosis_code_1", codes), F.lit(False))).alias("_cohort"),
+        )
+    )
+    total = claims.select(F.count(F.lit(1))).scalar()
+    keyed = per_patient.where(F.col("_cohort")).select(
+        PATIENT, salt_buckets(F.col("_rows"), total).alias("_buckets")
+    )
+    return semi_join_bucketed(claims, keyed, PATIENT)
 
 
 COHORT_PATIENT_CLAIMS_SQL = with_ctes(COHORT_CTE) + (
