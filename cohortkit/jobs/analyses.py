@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.functions.codes import COHORT_EARLY, PHARMACY_NDC
-from cohortkit.operators.cohort import first_date_lines, patient_summary, select_cohort
+from cohortkit.operators.cohort import first_date_lines, flagged_cohort, patient_summary, select_cohort
 from cohortkit.operators.therapy import therapy_fills
 from cohortkit.plans import cohorts, estimates, progression, quality, reports, therapy
 from cohortkit.sources import claims as src
@@ -60,6 +60,11 @@ def metastatic_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.metastatic_patients(_cohort(spark, data_dir))
 
 
+def flagged_patient_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients with a metastatic flag in the flagged cohort."""
+    return cohorts.flagged_patient_count(flagged_cohort(src.medical_claims(spark, data_dir)))
+
+
 def metastatic_excluding_late_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metastatic patients less those first diagnosed after 2018-07-01."""
     return cohorts.metastatic_excluding_late_onset(_cohort(spark, data_dir))

@@ -162,6 +162,8 @@ def metastatic_on_first_date(summary: DataFrame) -> Column:
     return F.coalesce(F.col("metastatic_date") == F.col("first_date"), F.lit(False))
 
 
-def months_to_metastasis(summary_first: str = "first_date", summary_met: str = "metastatic_date") -> Column:
-    """Completed months from the first date to the earliest dated metastatic line."""
-    return completed_months(summary_first, summary_met)
+def flagged_patient_count(df: DataFrame, flag_column: str | None = None, patient: str = PATIENT) -> DataFrame:
+    """One row: distinct non-NULL patients with ``flag_column`` = 1, or all patients of
+    ``df`` (for example a patient list) when no flag is given."""
+    rows = df if flag_column is None else df.where(F.col(flag_column) == 1)
+    return rows.agg(F.count_distinct(patient).alias("patients"))

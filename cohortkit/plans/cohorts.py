@@ -12,6 +12,7 @@ from cohortkit.operators.cohort import (
     PATIENT,
     distinct_patients,
     first_date_lines,
+    flagged_patient_count as _flagged_patient_count,
     flag_first_date,
     metastatic_filter,
     patient_summary,
@@ -119,6 +120,16 @@ METASTATIC_EXCLUDING_LATE_ONSET_SQL = with_ctes(COHORT_CTE, FIRST_CTE, MET_CTE)
 )
 
 
+def flagged_patient_count(flagged: DataFrame, flag_column: str = "secondary_diagnosis") -> DataFrame:
+    """One row: patients of a flagged cohort with the flag set (by default metastatic)."""
+    return _flagged_patient_count(flagged, flag_column)
+
+
+FLAGGED_PATIENT_COUNT_SQL = with_ctes(COHORT_CTE, MET_CTE) + (
+    "SELECT count(DISTINCT patient_id) AS patients FROM met"
+)
+
+
 def patient_diagnosis_history(cohort_lines: DataFrame, patient_id: str | Column) -> DataFrame:
     """The five diagnosis codes and drug brand of each cohort line of one patient.
 
