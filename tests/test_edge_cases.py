@@ -169,3 +169,29 @@ def test_exact_codes_only(spark):
         {"patient_id": "D", "diagnosis_code_1": "C750"},
     ])
     assert cohorts.cohort_size(claims).first()[0] == 1
+
+
+def _months_brute(a: dt.date, b: dt.date) -> int:
+    """Completed months by stepping whole months from the earlier date."""
+    sign, lo, hi = (1, a, b) if b >= a else (-1, b, a)
+    k = 0
+    while True:
+        y, m = divmod(lo.month - 1 + k + 1, 12)
+        y, m = lo.year + y, m + 1
+        # The (k+1)-th month is complete once the later date reaches the same day number
+        # in that month (or the month's end when the day does not exist).
+        if (y, m) > (hi.year, hi.month) or ((y, m) == (hi.year, hi.month) and hi.day < lo.day):
+            return sign * k
+        k += 1
+
+
+def test_completed_months_against_stepping(spark):
+    import random
+
+    rnd = random.Random(7)
+    base = dt.date(2014, 1, 1)
+    pairs = [(base + dt.timedelta(days=rnd.randrange(4000)), base + dt.timedelta(days=rnd.randrange(4000))) for _ in range(3000)]
+    pairs += [(dt.date(2020, 1, 31), dt.date(2020, 2, 29)), (dt.date(2020, 2, 29), dt.date(2020, 3, 29))]
+    df = spark.createDataFrame(pairs, "a date, b date")
+    got = [r[0] for r in df.select(completed_months("a", "b")).collect()]
+    assert got == [_months_brute(a, b) for a, b in pairs]
