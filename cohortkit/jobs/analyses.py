@@ -222,6 +222,17 @@ def treated_after_metastasis(spark: SparkSession, data_dir: str) -> DataFrame:
     return therapy.treated_after_metastasis(therapy.metastatic_onset(_cohort(spark, data_dir)), _fills(spark, data_dir))
 
 
+def time_to_therapy_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients by completed months from metastatic onset to first targeted therapy."""
+    onset = therapy.metastatic_onset(_cohort(spark, data_dir))
+    return therapy.time_to_therapy_distribution(therapy.treated_after_metastasis(onset, _fills(spark, data_dir)))
+
+
+def therapy_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients still supplied with their first targeted therapy 90, 180 and 365 days on."""
+    return therapy.therapy_persistence(_fills(spark, data_dir))
+
+
 def therapy_uptake_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return therapy.therapy_uptake_by_year(therapy.metastatic_onset(_cohort(spark, data_dir)), _fills(spark, data_dir))
 

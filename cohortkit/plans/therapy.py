@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.functions.codes import METASTATIC, PHARMACY_NDC, THERAPIES, sql_list
+from cohortkit.functions.dates import completed_months
 from cohortkit.functions.flags import flag
 from cohortkit.operators.cohort import PATIENT, SERVICE_DATE, distinct_patients, flag_first_date, metastatic_filter
 from cohortkit.operators.joins import keep_matching
 from cohortkit.operators.skew import keep_matching_spread
 from cohortkit.operators.therapy import BRAND, FILL_DATE, first_fills, net_paid
-from cohortkit.plans.sql_common import COHORT_CTE, FILLS_CTE, MET_CTE, METASTATIC_IN, THERAPIES_IN, with_ctes
+from cohortkit.plans.sql_common import COHORT_CTE, FILLS_CTE, MET_CTE, METASTATIC_IN, THERAPIES_IN, months_sql, with_ctes
 
 
 def pharmacy_claims_by_code(rx: DataFrame, ndcs: Iterable[str] = PHARMACY_NDC, column: str = "national_drug_code") -> DataFrame:
@@ -316,3 +317,50 @@ PATIENT_JOURNEY_SQL = with_ctes(
     "max(c.service_from_date) AS last_service_date, count(*) AS cohort_lines "
     "FROM cohort c WHERE c.patient_id IS NOT NULL GROUP BY c.patient_id"
 )
+
+
+def time_to_therapy_distribution(treated: DataFrame) -> DataFrame:
+    """Patients by completed months from metastatic onset to the first targeted-therapy
+    fill on or after it; ``treated`` is the output of ``treated_after_metastasis``."""
+    return (
+        treated.groupBy(completed_months("metastatic_date", "first_therapy_date").alias("months"))
+        .agg(F.count(F.lit(1)).alias("patients"))
+        .select(F.col("months").cast("int").alias("months"), "patients")
+    )
+
+
+TIME_TO_THERAPY_DISTRIBUTION_SQL = (
+    "SELECT CAST(" + months_sql("metastatic_date", "first_therapy_date") + " AS INTEGER) AS months, "
+    "count(*) AS patients FROM (" + TREATED_AFTER_METASTASIS_SQL + ") GROUP BY 1"
+)
+
+# Horizons, in days after the first fill, at which persistence on the first therapy is read.
+PERSISTENCE_DAYS = (90, 180, 365)
+
+
+def therapy_persistence(fills: DataFrame, horizons=PERSISTENCE_DAYS) -> DataFrame:
+    """Persistence on each patient's first targeted therapy (earliest first fill, ties
+    alphabetical): per horizon of d days, patients who started it and patients whose
+    supply of that brand still covers day d after the first fill (last fill date plus
+    its largest days supply, minus one day, on or after first fill plus d days)."""
+    duration = therapy_duration(fills)
+    first = duration.groupBy(PATIENT).agg(
+        F.min(F.struct("first_fill_date", "therapy", "covered_until")).alias("f")
+    )
+    days = F.explode(F.array(*[F.lit(d) for d in horizons])).alias("days")
+    per = first.select(PATIENT, "f.*", days)
+    covered = F.coalesce(F.col("covered_until") >= F.date_add(F.col("first_fill_date"), F.col("days")), F.lit(False))
+    return per.groupBy(F.col("days").cast("int").alias("days")).agg(
+        F.count(F.lit(1)).alias("patients"), F.count_if(covered).alias("persisting")
+    )
+
+
+THERAPY_PERSISTENCE_SQL = with_ctes(
+    "d AS (" + THERAPY_DURATION_SQL + ")",
+    "r AS (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY first_fill_date, therapy) AS k FROM d)",
+    "h AS (SELECT unnest([" + ", ".join(str(d) for d in PERSISTENCE_DAYS) + "]) AS days)",
+) + (
+    "SELECT CAST(h.days AS INTEGER) AS days, count(*) AS patients, "
+    "count(CASE WHEN r.covered_until >= r.first_fill_date + CAST(h.days AS INTEGER) THEN 1 END) AS persisting "
+    "FROM r, h WHERE r.k = 1 GROUP BY 1"
+)
