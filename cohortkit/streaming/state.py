@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortkit.sources.tables import path_has_data
+from cohortkit.sources.tables import list_folders, path_has_data
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -64,13 +64,46 @@ def start_changelog(
     return writer.start()
 
 
+def _snapshots(spark: SparkSession, changelog: str) -> list[int]:
+    names = list_folders(spark, f"{changelog.rstrip('/')}_snapshots")
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("through="))
+
+
 def latest_state(spark: SparkSession, changelog: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-    """The current value per key: its row from the latest batch in the changelog."""
-    if not path_has_data(spark, changelog):
-        return spark.createDataFrame([], schema)
-    log = spark.read.parquet(changelog)
+    """The current value per key: its row from the latest batch in the changelog.
+
+    Reads the newest compacted snapshot, if any, plus the batches after it; partition
+    pruning on ``batch_id`` skips the batches the snapshot already covers.
+    """
     values = [c for c in schema.names if c not in keys]
-    best = log.groupBy(*keys).agg(
+    parts = []
+    snaps = _snapshots(spark, changelog)
+    through = snaps[-1] if snaps else -1
+    if snaps:
+        snap = spark.read.parquet(f"{changelog.rstrip('/')}_snapshots/through={through}")
+        parts.append(snap.select(F.lit(through).cast("int").alias("batch_id"), *schema.names))
+    if path_has_data(spark, changelog):
+        log = spark.read.parquet(changelog).where(F.col("batch_id") > through)
+        parts.append(log.select(F.col("batch_id").cast("int"), *schema.names))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    best = merged.groupBy(*keys).agg(
         F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values])).alias("_s")
     )
     return best.select(*[F.col(c) if c in keys else F.col(f"_s.{c}").alias(c) for c in schema.names])
+
+
+def compact_changelog(spark: SparkSession, changelog: str, keys: Sequence[str], schema: T.StructType) -> int | None:
+    """Write the current state as a snapshot through the latest batch, so that later
+    reads skip the batches before it.  Returns the batch id covered, or None."""
+    if not path_has_data(spark, changelog):
+        return None
+    latest = spark.read.parquet(changelog).agg(F.max("batch_id")).first()[0]
+    if latest is None or latest in _snapshots(spark, changelog):
+        return latest
+    state = latest_state(spark, changelog, keys, schema)
+    state.write.mode("overwrite").option("compression", "snappy").parquet(
+        f"{changelog.rstrip('/')}_snapshots/through={latest}"
+    )
+    return latest

@@ -72,3 +72,18 @@ def test_daily_counts_stream_equals_batch(spark, data_root, base):
         F.count_distinct("patient_id").alias("patients"),
     )
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_compacted_changelog_reads_the_same(spark, data_root, base):
+    from cohortkit.streaming.state import compact_changelog
+
+    claims = src.medical_claims(spark, os.path.join(data_root, "odd"))
+    years = sorted(r[0] for r in claims.select(F.year("vendor_received_date")).distinct().collect())
+    feed = f"{base}/feed"
+    _deliver(claims, feed, years[:3])
+    state_df = sc.summary_state(read_file_stream(spark, feed, MEDICAL_CLAIMS))
+    _run(state_df, base)
+    assert compact_changelog(spark, f"{base}/changelog", ["patient_id"], state_df.schema) is not None
+    _deliver(claims, feed, years[3:])
+    state = _run(sc.summary_state(read_file_stream(spark, feed, MEDICAL_CLAIMS)), base)
+    assert rows_of(state.collect()) == rows_of(patient_summary(select_cohort(claims)).collect())
