@@ -64,6 +64,17 @@ def table_location(spark: SparkSession, table: str) -> str:
     raise ValueError(f"table {table} has no location")
 
 
+def _unregister(spark: SparkSession, table: str) -> None:
+    """Drop a previous registration of ``table``; only external tables (whose files are
+    left untouched by the drop) may be replaced."""
+    if not spark.catalog.tableExists(table):
+        return
+    kind = spark.catalog.getTable(table).tableType
+    if kind != "EXTERNAL":
+        raise ValueError(f"{table} is a {kind.lower()} table; refusing to replace it")
+    spark.sql(f"DROP TABLE {table}")
+
+
 def register_external_table(
     spark: SparkSession,
     table: str,
@@ -86,7 +97,7 @@ def register_external_table(
         schema = T.StructType(
             list(declared.fields) + [f for f in footer.fields if f.name.lower() not in declared_names]
         )
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    _unregister(spark, table)
     spark.catalog.createTable(table, path=path, source="parquet", schema=schema, compression=compression)
     return spark.table(table)
 
@@ -109,8 +120,7 @@ def save_table(
         raise FileExistsError(f"{path} holds data; pass overwrite=True to replace it")
     df.write.mode("overwrite").option("compression", compression).parquet(path)
     if table is not None:
-        _checked_name(table)
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        _unregister(spark, _checked_name(table))
         spark.catalog.createTable(table, path=path, source="parquet", compression=compression)
     return spark.read.parquet(path)
 
