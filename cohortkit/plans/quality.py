@@ -172,7 +172,8 @@ CODE_VARIANT_AUDIT_SQL = (
 
 def claim_charge_totals(claims: DataFrame) -> DataFrame:
     """Per file month: claims, claims whose charge parses as money, those that do not,
-    and the exact total of parsed charges.  A claim is a (file, claim number) pair."""
+    and the exact total of parsed charges.  A claim is a (file, claim number) pair; its
+    charge is the text its lines carry (lines missing it do not hide it)."""
     per_claim = claims.groupBy("vendorfilemonth", "vendorfilename", "vendor_claim_number").agg(
         F.max("total_claim_charge_amount_vendor").alias("charge")
     )
