@@ -140,3 +140,73 @@ def test_latest_claim_versions(spark, odd, lines):
     assert got.keys() == best.keys()
     for k, (_, r) in best.items():
         assert got[k] == r
+
+
+@pytest.fixture(scope="module")
+def fills(spark, odd):
+    from cohortkit.functions.codes import THERAPIES
+
+    rx = [r.asDict() for r in spark.read.parquet(os.path.join(odd, "pharmacy_claims.parquet")).collect()]
+    reversed_ids = {r["original_claim_id"] for r in rx if r["claim_status"] == "REVERSED"}
+    return [
+        r for r in rx
+        if r["claim_status"] == "PAID" and r["claim_id"] not in reversed_ids and r["patient_id"] is not None
+        and r["date_of_service"] is not None and r["ndc_proprietaryname"] in THERAPIES
+    ]
+
+
+def _first_fills(fills):
+    first = {}
+    for r in fills:
+        k = (r["patient_id"], r["ndc_proprietaryname"])
+        first[k] = min(first.get(k, r["date_of_service"]), r["date_of_service"])
+    seq = defaultdict(list)
+    for (pid, brand), d in first.items():
+        seq[pid].append((d, brand))
+    return {pid: [b for _, b in sorted(v)] for pid, v in seq.items()}, first
+
+
+def test_therapy_sequence_and_switches(spark, odd, fills):
+    seqs, first = _first_fills(fills)
+    got = {r.patient_id: list(r.therapies) for r in analyses.therapy_sequence(spark, odd).collect()}
+    assert got == seqs
+    pairs = defaultdict(set)
+    for pid, s in seqs.items():
+        for a, b in zip(s, s[1:]):
+            pairs[(a, b)].add(pid)
+    got_pairs = {(r.from_therapy, r.to_therapy): r.patients for r in analyses.therapy_switches(spark, odd).collect()}
+    assert got_pairs == {k: len(v) for k, v in pairs.items()}
+
+
+def test_therapy_duration(spark, odd, fills):
+    per = defaultdict(list)
+    for r in fills:
+        per[(r["patient_id"], r["ndc_proprietaryname"])].append(r)
+    want = {}
+    for k, rs in per.items():
+        dates = [r["date_of_service"] for r in rs]
+        last = max(dates)
+        supplies = [r["days_supply"] for r in rs if r["days_supply"] is not None]
+        on_last = [r["days_supply"] for r in rs if r["date_of_service"] == last and r["days_supply"] is not None]
+        covered = last + dt.timedelta(days=max(on_last) - 1) if on_last else None
+        want[k] = (min(dates), last, len(rs), sum(supplies) if supplies else None, covered)
+    got = {
+        (r.patient_id, r.therapy): (r.first_fill_date, r.last_fill_date, r.fills, r.days_supplied, r.covered_until)
+        for r in analyses.therapy_duration(spark, odd).collect()
+    }
+    assert got == want
+
+
+def test_treated_after_metastasis(spark, odd, lines, fills):
+    onset = {pid: min(p["met"]) for pid, p in _per_patient(lines).items() if p["met"]}
+    want = {}
+    for r in fills:
+        pid = r["patient_id"]
+        if pid in onset and r["date_of_service"] >= onset[pid]:
+            cand = (r["date_of_service"], r["ndc_proprietaryname"])
+            want[pid] = min(want.get(pid, cand), cand)
+    got = {
+        r.patient_id: (r.metastatic_date, r.first_therapy_date, r.therapy, r.days_to_therapy)
+        for r in analyses.treated_after_metastasis(spark, odd).collect()
+    }
+    assert got == {pid: (onset[pid], d, b, (d - onset[pid]).days) for pid, (d, b) in want.items()}
