@@ -23,7 +23,7 @@ from cohortkit.operators.cohort import (
     flagged_cohort,
     select_cohort,
 )
-from cohortkit.operators.joins import keep_matching
+from cohortkit.operators.skew import keep_matching_spread
 from cohortkit.plans.progression import PROGRESSION_TABLE_SQL, progression_table
 from cohortkit.plans.quality import with_reject_reason
 from cohortkit.plans.sql_common import COHORT_CTE, FIRST_CTE, FIRST_LINES_CTE, METASTATIC_IN, with_ctes
@@ -153,7 +153,7 @@ def upsert_progression_table(
     if not tb.list_folders(spark, root):
         tb.create_versioned_table(progression_table(cohort.where(F.col(received) <= limit)), root, table)
     touched = distinct_patients(cohort.where(~(F.col(received) <= limit) | F.col(received).isNull()))
-    updates = progression_table(keep_matching(cohort, touched, PATIENT))
+    updates = progression_table(keep_matching_spread(cohort, touched, PATIENT))
     return tb.merge_by_key(spark, table, updates, [PATIENT])
 
 
