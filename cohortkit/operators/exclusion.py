@@ -19,5 +19,6 @@ def not_in(rows: DataFrame, key: str, keys: DataFrame, keys_column: str | None =
     other = keys_column or key
     listed = keys.select(F.col(other).alias(key))
     list_has_null = listed.select(F.coalesce(F.max(F.col(key).isNull()), F.lit(False))).scalar()
-    kept = drop_matching(rows.where(F.col(key).isNotNull()), listed.where(F.col(key).isNotNull()), key)
+    keys_present = listed.where(F.col(key).isNotNull()).distinct()
+    kept = drop_matching(rows.where(F.col(key).isNotNull()), keys_present, key)
     return kept.where(~list_has_null)

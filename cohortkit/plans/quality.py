@@ -204,7 +204,8 @@ def review_list_audit(
     listed: DataFrame, claims: DataFrame, cohort_codes: Iterable[str] = COHORT, codes: Iterable[str] = METASTATIC
 ) -> DataFrame:
     """Per review list: entries, distinct listed patients, those in the cohort, those
-    metastatic, and entries with a NULL id."""
+    metastatic, and entries with a NULL id.  Entries are counted per (list, patient)
+    first, so a patient listed many times joins the claims side once."""
     status = (
         select_cohort(claims, cohort_codes)
         .where(F.col(PATIENT).isNotNull())
@@ -212,13 +213,14 @@ def review_list_audit(
         .agg(F.max(is_metastatic(codes)).alias("_met"))
         .withColumn("_in", F.lit(True))
     )
-    joined = listed.join(status, PATIENT, "left")
+    entries = listed.groupBy("list_name", PATIENT).agg(F.count(F.lit(1)).alias("_n"))
+    joined = entries.join(status, PATIENT, "left")
     return joined.groupBy("list_name").agg(
-        F.count(F.lit(1)).alias("entries"),
-        F.count_distinct(PATIENT).alias("listed_patients"),
-        F.count_distinct(F.when(F.col("_in"), F.col(PATIENT))).alias("in_cohort"),
-        F.count_distinct(F.when(F.col("_met"), F.col(PATIENT))).alias("metastatic"),
-        F.count_if(F.col(PATIENT).isNull()).alias("null_ids"),
+        F.sum("_n").cast("long").alias("entries"),
+        F.count(PATIENT).alias("listed_patients"),
+        F.count_if(F.coalesce(F.col("_in"), F.lit(False))).alias("in_cohort"),
+        F.count_if(F.coalesce(F.col("_met"), F.lit(False))).alias("metastatic"),
+        F.sum(F.when(F.col(PATIENT).isNull(), F.col("_n")).otherwise(0)).cast("long").alias("null_ids"),
     )
 
 
