@@ -1,7 +1,9 @@
 """Readers for the claims tables.
 
-Each reader takes a path and returns a lazy DataFrame.  Filters and projections
-applied later reach the Parquet scan (``PushedFilters`` / ``ReadSchema``).
+Each reader takes a path and returns a lazy DataFrame.  The known tables are read under
+their declared schemas, so no footer needs to be inspected to plan a query over many
+files.  Filters and projections applied later reach the Parquet scan
+(``PushedFilters`` / ``ReadSchema``).
 """
 
 from __future__ import annotations
@@ -10,7 +12,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("medical_claims", "pharmacy_claims", "ndc_directory", "patient_list")
+from cohortkit.sources.schemas import MEDICAL_CLAIMS, NDC_DIRECTORY, PATIENT_LIST, PHARMACY_CLAIMS
+
+SCHEMAS = {
+    "medical_claims": MEDICAL_CLAIMS,
+    "pharmacy_claims": PHARMACY_CLAIMS,
+    "ndc_directory": NDC_DIRECTORY,
+    "patient_list": PATIENT_LIST,
+}
+TABLES = tuple(SCHEMAS)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,8 +34,11 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the claims tables from a data folder."""
-    return read_parquet(spark, table_path(data_dir, name))
+    """Read one of the claims tables from a data folder, under its declared schema."""
+    path = table_path(data_dir, name)
+    if name in SCHEMAS:
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return read_parquet(spark, path)
 
 
 def medical_claims(spark: SparkSession, data_dir: str) -> DataFrame:
