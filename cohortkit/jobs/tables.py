@@ -43,6 +43,11 @@ def ingest_pharmacy_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return tb.register_external_table(spark, f"{NAMESPACE}.pharmacy_claims", path, declared=PHARMACY_CLAIMS)
 
 
+def curate_medical_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the delivered medical claims by delivery month, sorted by patient and date."""
+    return pt.curate_claims(src.medical_claims(spark, data_dir), run_dir(spark, "curated_medical_claims"))
+
+
 def build_cohort_table(spark: SparkSession, data_dir: str) -> DataFrame:
     _ns(spark)
     out = run_dir(spark, "cohort_table")

@@ -32,6 +32,33 @@ from cohortkit.sources import tables as tb
 from cohortkit.sources.schemas import PROGRESSION
 
 
+def curate_claims(
+    claims: DataFrame,
+    path: str,
+    partition_column: str = "vendorfilemonth",
+    sort_columns: tuple[str, ...] = (PATIENT, SERVICE_DATE),
+    overwrite: bool = False,
+) -> DataFrame:
+    """Rewrite delivered claim lines as a curated table: one folder per delivery month,
+    rows sorted by patient and date inside every file, Snappy-compressed.
+
+    The sort happens within each write task, so there is no shuffle; sorted patient
+    tokens compress well and give row groups tight patient ranges, which lets lookups of
+    one patient skip most of the data.  Rows and values are unchanged.
+    """
+    spark = claims.sparkSession
+    if tb.path_has_data(spark, path) and not overwrite:
+        raise FileExistsError(f"{path} holds data; pass overwrite=True to replace it")
+    (
+        claims.sortWithinPartitions(partition_column, *sort_columns)
+        .write.mode("overwrite")
+        .option("compression", "snappy")
+        .partitionBy(partition_column)
+        .parquet(path)
+    )
+    return spark.read.schema(claims.schema).parquet(path).select(*claims.columns)
+
+
 def build_cohort_table(
     claims: DataFrame, path: str, codes: Iterable[str] = COHORT, overwrite: bool = False, table: str | None = None
 ) -> DataFrame:
@@ -188,6 +215,7 @@ _COHORT_ROWS = with_ctes(COHORT_CTE) + "SELECT * FROM cohort"
 _FIRST_ROWS = with_ctes(COHORT_CTE, FIRST_CTE, FIRST_LINES_CTE) + "SELECT * FROM first_lines"
 
 INGEST_MEDICAL_CLAIMS_SQL = "SELECT * FROM medical_claims"
+CURATE_MEDICAL_CLAIMS_SQL = "SELECT * FROM medical_claims"
 INGEST_PHARMACY_CLAIMS_SQL = "SELECT * FROM pharmacy_claims"
 BUILD_COHORT_TABLE_SQL = _COHORT_ROWS
 INCREMENTAL_COHORT_APPEND_SQL = _COHORT_ROWS
