@@ -11,10 +11,11 @@ CHARGE_PATTERN = r"^\$?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]{1,2})?$"
 
 
 def parse_charge(text: str | Column) -> Column:
-    """The amount as decimal(38,2), or NULL when the text is NULL, empty or not money."""
+    """The amount as decimal(38,2), or NULL when the text is NULL, empty or not money
+    (an amount too large for the type also gives NULL rather than failing the job)."""
     col = F.col(text) if isinstance(text, str) else text
     trimmed = F.trim(col)
     return F.when(
         trimmed.rlike(CHARGE_PATTERN),
-        F.regexp_replace(trimmed, r"[$,]", "").cast("decimal(38,2)"),
+        F.regexp_replace(trimmed, r"[$,]", "").try_cast("decimal(38,2)"),
     )

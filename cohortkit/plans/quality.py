@@ -174,13 +174,14 @@ def claim_charge_totals(claims: DataFrame) -> DataFrame:
     """Per file month: claims, claims whose charge parses as money, those that do not,
     and the exact total of parsed charges.  A claim is a (file, claim number) pair; its
     charge is the text its lines carry (lines missing it do not hide it)."""
+    # Amounts are parsed per line as decimal(18,2), a fixed-width type, so the per-claim
+    # step is a hash aggregation; lines missing the charge do not hide the claim's charge.
+    # Amounts beyond 10^16 count as unparsed.
     per_claim = claims.groupBy("vendorfilemonth", "vendorfilename", "vendor_claim_number").agg(
-        F.max("total_claim_charge_amount_vendor").alias("charge")
+        F.max(parse_charge("total_claim_charge_amount_vendor").try_cast("decimal(18,2)")).alias("_amount")
     )
-    amount = parse_charge("charge")
     return (
-        per_claim.withColumn("_amount", amount)
-        .groupBy("vendorfilemonth")
+        per_claim.groupBy("vendorfilemonth")
         .agg(
             F.count(F.lit(1)).alias("claims"),
             F.count("_amount").alias("parsed_claims"),

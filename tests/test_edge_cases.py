@@ -195,3 +195,8 @@ def test_completed_months_against_stepping(spark):
     df = spark.createDataFrame(pairs, "a date, b date")
     got = [r[0] for r in df.select(completed_months("a", "b")).collect()]
     assert got == [_months_brute(a, b) for a, b in pairs]
+
+
+def test_parse_charge_never_fails_on_huge_amounts(spark):
+    df = spark.createDataFrame([("9" * 60,), ("$" + "1,000" * 15,)], "t string")
+    assert [r[0] for r in df.select(parse_charge("t")).collect()] == [None, None]
