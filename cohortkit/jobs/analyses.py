@@ -210,8 +210,7 @@ def pharmacy_claims_by_directory_ndc(spark: SparkSession, data_dir: str) -> Data
 
 
 def pharmacy_flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    flagged = therapy.flagged_pharmacy(src.pharmacy_claims(spark, data_dir), _cohort(spark, data_dir))
-    return therapy.pharmacy_flag_counts(flagged)
+    return therapy.pharmacy_flag_counts_by_patient(src.pharmacy_claims(spark, data_dir), _cohort(spark, data_dir))
 
 
 def treated_metastatic_patients(spark: SparkSession, data_dir: str) -> DataFrame:

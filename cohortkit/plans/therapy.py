@@ -64,6 +64,28 @@ def pharmacy_flag_counts(flagged_rx: DataFrame) -> DataFrame:
     )
 
 
+def pharmacy_flag_counts_by_patient(
+    rx: DataFrame, cohort_lines: DataFrame, codes: Iterable[str] = METASTATIC
+) -> DataFrame:
+    """The same two counts as ``pharmacy_flag_counts`` over ``flagged_pharmacy``, planned
+    per patient: a patient has a first-fill flagged claim exactly when one of their
+    claims is dated, so each patient's claims reduce to two booleans before meeting the
+    cohort patients (one row per patient on both sides of the join)."""
+    per_patient = (
+        rx.where(F.col(PATIENT).isNotNull())
+        .groupBy(PATIENT)
+        .agg(
+            F.max(F.col(FILL_DATE).isNotNull()).alias("_dated"),
+            F.max(F.coalesce(F.col("diagnosis_code").isin(list(codes)), F.lit(False))).alias("_met"),
+        )
+    )
+    mine = keep_matching(per_patient, distinct_patients(cohort_lines), PATIENT)
+    return mine.agg(
+        F.count_if(F.col("_dated")).alias("first_patients"),
+        F.count_if(F.col("_met")).alias("secondary_patients"),
+    )
+
+
 PHARMACY_FLAG_COUNTS_SQL = (
     "WITH x AS (" + FLAGGED_PHARMACY_SQL + ") SELECT "
     "count(DISTINCT CASE WHEN first_diagnosis = 1 THEN patient_id END) AS first_patients, "

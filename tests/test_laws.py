@@ -90,3 +90,12 @@ def test_latest_versions_key_is_unique(spark, d):
     latest = analyses.latest_claim_versions(spark, d)
     assert latest.count() == latest.select("vendor_claim_number", "service_number").distinct().count()
     assert not rows_of(latest.collect()) - rows_of(src.medical_claims(spark, d).collect())
+
+
+def test_pharmacy_flag_counts_per_patient_equals_flagged_rows(spark, d):
+    from cohortkit.plans import therapy
+
+    rx, cohort = src.pharmacy_claims(spark, d), select_cohort(src.medical_claims(spark, d))
+    direct = therapy.pharmacy_flag_counts_by_patient(rx, cohort).first()
+    via_rows = therapy.pharmacy_flag_counts(therapy.flagged_pharmacy(rx, cohort)).first()
+    assert tuple(direct) == tuple(via_rows)
