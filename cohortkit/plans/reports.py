@@ -295,3 +295,44 @@ METASTATIC_SITE_PROFILE_SQL = with_ctes(COHORT_CTE) + (
     + " ELSE 'other' END AS site, count(DISTINCT patient_id) AS patients, count(*) AS lines "
     f"FROM cohort WHERE diagnosis_code_2 IN ({sql_list(METASTATIC)}) GROUP BY 1"
 )
+
+
+def yearly_coverage(cohort_lines: DataFrame) -> DataFrame:
+    """Per non-NULL patient and calendar year of dated cohort lines: the coverage type on
+    most of that year's lines (ties alphabetical), over lines with a known coverage."""
+    counted = (
+        cohort_lines.where(
+            F.col(PATIENT).isNotNull() & F.col(SERVICE_DATE).isNotNull() & F.col("vendor_type_coverage").isNotNull()
+        )
+        .groupBy(PATIENT, F.year(SERVICE_DATE).alias("year"), "vendor_type_coverage")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    best = counted.groupBy(PATIENT, "year").agg(
+        F.min(F.struct((-F.col("_n")).alias("n"), F.col("vendor_type_coverage").alias("c"))).alias("_b")
+    )
+    return best.select(PATIENT, "year", F.col("_b.c").alias("coverage"))
+
+
+def payer_switches(cohort_lines: DataFrame) -> DataFrame:
+    """Patients per (year, previous coverage, coverage) whose main coverage type differs
+    from the immediately preceding calendar year's.  Both sides of the join hold one row
+    per patient and year."""
+    cov = yearly_coverage(cohort_lines)
+    prior = cov.select(PATIENT, (F.col("year") + 1).alias("year"), F.col("coverage").alias("from_coverage"))
+    moved = cov.join(prior, [PATIENT, "year"]).where(F.col("coverage") != F.col("from_coverage"))
+    return moved.groupBy("year", "from_coverage", F.col("coverage").alias("to_coverage")).agg(
+        F.count(F.lit(1)).alias("patients")
+    )
+
+
+PAYER_SWITCHES_SQL = with_ctes(
+    COHORT_CTE,
+    "n AS (SELECT patient_id, CAST(year(service_from_date) AS INTEGER) AS year, vendor_type_coverage AS c, "
+    "count(*) AS k FROM cohort WHERE patient_id IS NOT NULL AND service_from_date IS NOT NULL "
+    "AND vendor_type_coverage IS NOT NULL GROUP BY 1, 2, 3)",
+    "m AS (SELECT patient_id, year, c FROM (SELECT *, row_number() OVER (PARTITION BY patient_id, year "
+    "ORDER BY k DESC, c) AS r FROM n) WHERE r = 1)",
+) + (
+    "SELECT b.year, a.c AS from_coverage, b.c AS to_coverage, count(*) AS patients FROM m a JOIN m b "
+    "ON a.patient_id = b.patient_id AND b.year = a.year + 1 WHERE a.c <> b.c GROUP BY 1, 2, 3"
+)
