@@ -144,6 +144,11 @@ def payer_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.payer_switches(_cohort(spark, data_dir))
 
 
+def late_delivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New patients per year as known at the end of 2020 against all deliveries."""
+    return reports.late_delivery_impact(_cohort(spark, data_dir))
+
+
 def payer_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.payer_mix(_cohort(spark, data_dir))
 

@@ -336,3 +336,35 @@ PAYER_SWITCHES_SQL = with_ctes(
     "SELECT b.year, a.c AS from_coverage, b.c AS to_coverage, count(*) AS patients FROM m a JOIN m b "
     "ON a.patient_id = b.patient_id AND b.year = a.year + 1 WHERE a.c <> b.c GROUP BY 1, 2, 3"
 )
+
+
+def late_delivery_impact(cohort_lines: DataFrame, cutoff: str = "2020-12-31", received: str = "vendor_received_date") -> DataFrame:
+    """Per year of first cohort date: new patients as known from lines received up to
+    ``cutoff``, as known from all lines, and the change.  Late deliveries can add
+    patients and move first dates to earlier years."""
+    limit = F.lit(cutoff).cast("date")
+    before = new_patients_per_year(cohort_lines.where(F.col(received) <= limit)).withColumnRenamed(
+        "patients", "patients_at_cutoff"
+    )
+    after = new_patients_per_year(cohort_lines).withColumnRenamed("patients", "patients_now")
+    joined = after.join(before, "year", "full")
+    return joined.select(
+        "year",
+        F.coalesce("patients_at_cutoff", F.lit(0)).cast("long").alias("patients_at_cutoff"),
+        F.coalesce("patients_now", F.lit(0)).cast("long").alias("patients_now"),
+        (F.coalesce("patients_now", F.lit(0)) - F.coalesce("patients_at_cutoff", F.lit(0))).cast("long").alias("change"),
+    )
+
+
+LATE_DELIVERY_IMPACT_SQL = with_ctes(
+    COHORT_CTE,
+    "b AS (SELECT CAST(year(d) AS INTEGER) AS year, count(*) AS n FROM (SELECT patient_id, min(service_from_date) AS d "
+    "FROM cohort WHERE patient_id IS NOT NULL AND service_from_date IS NOT NULL "
+    "AND vendor_received_date <= DATE '2020-12-31' GROUP BY 1) GROUP BY 1)",
+    "a AS (SELECT CAST(year(d) AS INTEGER) AS year, count(*) AS n FROM (SELECT patient_id, min(service_from_date) AS d "
+    "FROM cohort WHERE patient_id IS NOT NULL AND service_from_date IS NOT NULL GROUP BY 1) GROUP BY 1)",
+) + (
+    "SELECT coalesce(a.year, b.year) AS year, CAST(coalesce(b.n, 0) AS BIGINT) AS patients_at_cutoff, "
+    "CAST(coalesce(a.n, 0) AS BIGINT) AS patients_now, CAST(coalesce(a.n, 0) - coalesce(b.n, 0) AS BIGINT) AS change "
+    "FROM a FULL JOIN b ON a.year = b.year"
+)
