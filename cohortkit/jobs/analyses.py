@@ -184,6 +184,11 @@ def funnel_by_first_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return progression.funnel_by_first_year(_summary(spark, data_dir))
 
 
+def funnel_by_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel per coverage type on the first diagnosis date."""
+    return progression.funnel_by_coverage(_cohort(spark, data_dir))
+
+
 def month_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return progression.month_gap_distribution(_intervals(spark, data_dir))
 

@@ -19,6 +19,7 @@ from cohortkit.functions.dates import completed_months
 from cohortkit.operators.cohort import (
     PATIENT,
     SERVICE_DATE,
+    first_date_lines,
     is_metastatic,
     metastatic_on_first_date,
     patient_summary,
@@ -302,3 +303,47 @@ CARE_EPISODES_SQL = with_ctes(
     "SELECT patient_id, CAST(ep AS INTEGER) AS episode, min(dt) AS start_date, max(dt) AS end_date, "
     "CAST(sum(n) AS BIGINT) AS lines FROM e GROUP BY 1, 2"
 )
+
+
+def first_date_coverage(cohort_lines: DataFrame) -> DataFrame:
+    """Per patient with a dated cohort line: the coverage type on most of their
+    first-date lines (ties alphabetical), NULL when none of them names one."""
+    firsts = first_date_lines(cohort_lines.select(PATIENT, SERVICE_DATE, "vendor_type_coverage"))
+    counted = firsts.groupBy(PATIENT, "vendor_type_coverage").agg(F.count(F.lit(1)).alias("_n"))
+    known = F.col("vendor_type_coverage").isNotNull()
+    best = counted.groupBy(PATIENT).agg(
+        F.min(F.struct((~known).alias("u"), (-F.col("_n")).alias("n"), F.col("vendor_type_coverage").alias("c"))).alias("_b")
+    )
+    return best.select(PATIENT, F.col("_b.c").alias("coverage"))
+
+
+def funnel_by_coverage(cohort_lines: DataFrame, months: int = 6) -> DataFrame:
+    """The funnel per coverage type on the first diagnosis date (patients with a dated
+    cohort line; NULL coverage is a group)."""
+    summary = patient_summary(cohort_lines).where(F.col("first_date").isNotNull())
+    c = _funnel_counts(summary, months)
+    joined = summary.join(first_date_coverage(cohort_lines), PATIENT, "left")
+    return joined.groupBy("coverage").agg(
+        c[0].alias("cohort_patients"),
+        c[1].alias("metastatic_patients"),
+        c[2].alias("not_metastatic_at_first"),
+        c[3].alias("progressed_patients"),
+    )
+
+
+FUNNEL_BY_COVERAGE_SQL = with_ctes(
+    COHORT_CTE,
+    FIRST_CTE,
+    MET_CTE,
+    "m AS (SELECT patient_id, min(service_from_date) AS met_date FROM met WHERE patient_id IS NOT NULL GROUP BY 1)",
+    "fc AS (SELECT c.patient_id, c.vendor_type_coverage AS cov, count(*) AS k FROM cohort c JOIN firsts f "
+    "ON c.patient_id = f.patient_id AND c.service_from_date = f.first_date GROUP BY 1, 2)",
+    "cv AS (SELECT patient_id, cov FROM (SELECT *, row_number() OVER (PARTITION BY patient_id "
+    "ORDER BY cov IS NULL, k DESC, cov) AS r FROM fc) WHERE r = 1)",
+) + (
+    "SELECT cv.cov AS coverage, count(*) AS cohort_patients, count(m.patient_id) AS metastatic_patients, "
+    "count(CASE WHEN m.patient_id IS NOT NULL AND (m.met_date IS NULL OR m.met_date <> f.first_date) "
+    "THEN 1 END) AS not_metastatic_at_first, "
+    f"count(CASE WHEN {months_sql('f.first_date', 'm.met_date')} > 6 THEN 1 END) AS progressed_patients "
+    "FROM firsts f JOIN cv ON cv.patient_id = f.patient_id LEFT JOIN m ON f.patient_id = m.patient_id GROUP BY 1"
+)
