@@ -139,6 +139,11 @@ def metastatic_site_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.metastatic_site_profile(_cohort(spark, data_dir))
 
 
+def metastatic_site_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients per order in which metastatic site groups first appear."""
+    return reports.metastatic_site_sequence(_cohort(spark, data_dir))
+
+
 def payer_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients whose main coverage type changes from one calendar year to the next."""
     return reports.payer_switches(_cohort(spark, data_dir))

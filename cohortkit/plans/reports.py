@@ -368,3 +368,41 @@ LATE_DELIVERY_IMPACT_SQL = with_ctes(
     "CAST(coalesce(a.n, 0) AS BIGINT) AS patients_now, CAST(coalesce(a.n, 0) - coalesce(b.n, 0) AS BIGINT) AS change "
     "FROM a FULL JOIN b ON a.year = b.year"
 )
+
+
+def metastatic_site_sequence(cohort_lines: DataFrame, codes: Iterable[str] = METASTATIC) -> DataFrame:
+    """Patients per order in which metastatic site groups first appear, e.g.
+    ``lymph_nodes>lung``; sites first seen on the same day are listed alphabetically.
+
+    One partially aggregated shuffle by patient carries the first date of each site group
+    as its own column, so a patient costs one fixed-width row per input partition
+    whatever their line count."""
+    met = cohort_lines.where(
+        F.col("diagnosis_code_2").isin(list(codes)) & F.col(PATIENT).isNotNull() & F.col(SERVICE_DATE).isNotNull()
+    ).select(PATIENT, SERVICE_DATE, metastatic_site().alias("site"))
+    names = [site for site, _ in METASTATIC_SITES] + ["other"]
+    firsts = met.groupBy(PATIENT).agg(
+        *[F.min(F.when(F.col("site") == n, F.col(SERVICE_DATE))).alias(n) for n in names]
+    )
+    seen = F.filter(F.array(*[F.struct(F.col(n).alias("d"), F.lit(n).alias("site")) for n in names]),
+                    lambda x: x["d"].isNotNull())
+    per_patient = firsts.select(F.sort_array(seen).alias("_s")).select(
+        F.array_join(F.transform("_s", lambda x: x["site"]), ">").alias("sequence"),
+        F.size("_s").alias("sites"),
+    )
+    return per_patient.groupBy("sequence", "sites").agg(F.count(F.lit(1)).alias("patients"))
+
+
+METASTATIC_SITE_SEQUENCE_SQL = with_ctes(
+    COHORT_CTE,
+    "m AS (SELECT patient_id, CASE "
+    + " ".join(
+        "WHEN " + " OR ".join(f"starts_with(diagnosis_code_2, '{p}')" for p in prefixes) + f" THEN '{site}'"
+        for site, prefixes in METASTATIC_SITES
+    )
+    + " ELSE 'other' END AS site, min(service_from_date) AS d "
+    f"FROM cohort WHERE diagnosis_code_2 IN ({sql_list(METASTATIC)}) "
+    "AND patient_id IS NOT NULL AND service_from_date IS NOT NULL GROUP BY 1, 2)",
+    "s AS (SELECT patient_id, string_agg(site, '>' ORDER BY d, site) AS sequence, CAST(count(*) AS INTEGER) AS sites "
+    "FROM m GROUP BY 1)",
+) + "SELECT sequence, sites, count(*) AS patients FROM s GROUP BY 1, 2"

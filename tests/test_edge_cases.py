@@ -200,3 +200,27 @@ def test_completed_months_against_stepping(spark):
 def test_parse_charge_never_fails_on_huge_amounts(spark):
     df = spark.createDataFrame([("9" * 60,), ("$" + "1,000" * 15,)], "t string")
     assert [r[0] for r in df.select(parse_charge("t")).collect()] == [None, None]
+
+
+def test_metastatic_site_sequence(spark):
+    # P: lymph nodes, then lung and liver on the same day (alphabetical), lymph nodes again.
+    # Q: only an undated lung line and a non-metastatic line.  R: bone then other.
+    # A NULL patient and a non-cohort primary code are left out.
+    lines = rows.medical(
+        spark,
+        [
+            {"patient_id": "P", "service_from_date": rows.d("2021-01-10"), "diagnosis_code_2": "C770"},
+            {"patient_id": "P", "service_from_date": rows.d("2021-03-01"), "diagnosis_code_2": "C787"},
+            {"patient_id": "P", "service_from_date": rows.d("2021-03-01"), "diagnosis_code_2": "C780"},
+            {"patient_id": "P", "service_from_date": rows.d("2021-05-01"), "diagnosis_code_2": "C771"},
+            {"patient_id": "Q", "service_from_date": None, "diagnosis_code_2": "C780"},
+            {"patient_id": "Q", "service_from_date": rows.d("2021-01-10"), "diagnosis_code_2": "E039"},
+            {"patient_id": "R", "service_from_date": rows.d("2020-06-30"), "diagnosis_code_2": "C7951"},
+            {"patient_id": "R", "service_from_date": rows.d("2020-07-01"), "diagnosis_code_2": "C792"},
+            {"patient_id": None, "service_from_date": rows.d("2020-06-30"), "diagnosis_code_2": "C770"},
+            {"patient_id": "S", "service_from_date": rows.d("2020-06-30"), "diagnosis_code_2": "C770",
+             "diagnosis_code_1": "E039"},
+        ],
+    )
+    got = {(r.sequence, r.sites): r.patients for r in reports.metastatic_site_sequence(select_cohort(lines)).collect()}
+    assert got == {("lymph_nodes>liver>lung", 3): 1, ("bone>other", 2): 1}
