@@ -311,6 +311,11 @@ def code_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.code_variant_audit(src.medical_claims(spark, data_dir))
 
 
+def claim_restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim lines delivered again per file month, and how many changed their charge."""
+    return quality.claim_restatement_audit(src.medical_claims(spark, data_dir))
+
+
 def claim_charge_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.claim_charge_totals(src.medical_claims(spark, data_dir))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.codes import COHORT, COHORT_EARLY, METASTATIC, sql_list
@@ -201,6 +202,52 @@ CLAIM_CHARGE_TOTALS_SQL = (
 )
 
 
+# A claim line across deliveries: its claim number and line number.
+LINE_KEY = ("vendor_claim_number", "service_number")
+
+
+def claim_restatement_audit(claims: DataFrame, key: Sequence[str] = LINE_KEY) -> DataFrame:
+    """Per delivery file month: claim lines restated there (delivered again after an
+    earlier delivery of the same line) and how many of those carry a different charge
+    than the version before.
+
+    A delivery is a (receipt date, file name, file month); deliveries of a line are
+    ordered by those columns, NULLs first, as in ``latest_claim_versions``.  A line's
+    charge in a delivery is its greatest parsed amount there; unparsed or missing charges
+    count as NULL, and NULL against an amount is a change.  Rows are first reduced to
+    one per (line, delivery) by a hash aggregation with partial aggregation, so exact
+    copies cost nothing and each line's window holds at most one row per delivery."""
+    delivery = ["vendor_received_date", "vendorfilename", "vendorfilemonth"]
+    versions = claims.groupBy(*key, *delivery).agg(
+        F.max(parse_charge("total_claim_charge_amount_vendor").try_cast("decimal(18,2)")).alias("_amount")
+    )
+    order = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in delivery])
+    ranked = versions.select(
+        "vendorfilemonth",
+        F.row_number().over(order).alias("_n"),
+        F.lag("_amount").over(order).alias("_before"),
+        "_amount",
+    ).where(F.col("_n") > 1)
+    return ranked.groupBy("vendorfilemonth").agg(
+        F.count(F.lit(1)).alias("restated_lines"),
+        F.count_if(~F.col("_amount").eqNullSafe(F.col("_before"))).alias("charge_changed"),
+    )
+
+
+CLAIM_RESTATEMENT_AUDIT_SQL = (
+    f"WITH l AS (SELECT *, CASE WHEN regexp_full_match(trim(total_claim_charge_amount_vendor), '{CHARGE_PATTERN}') "
+    "THEN TRY_CAST(replace(replace(trim(total_claim_charge_amount_vendor), '$', ''), ',', '') AS DECIMAL(18,2)) END AS a "
+    "FROM medical_claims), "
+    "v AS (SELECT vendor_claim_number, service_number, vendor_received_date, vendorfilename, vendorfilemonth, "
+    "max(a) AS a FROM l GROUP BY 1, 2, 3, 4, 5), "
+    "r AS (SELECT vendorfilemonth, a, lag(a) OVER w AS b, row_number() OVER w AS n FROM v "
+    "WINDOW w AS (PARTITION BY vendor_claim_number, service_number ORDER BY vendor_received_date ASC NULLS FIRST, "
+    "vendorfilename ASC NULLS FIRST, vendorfilemonth ASC NULLS FIRST)) "
+    "SELECT vendorfilemonth, count(*) AS restated_lines, "
+    "count(*) FILTER (WHERE a IS DISTINCT FROM b) AS charge_changed FROM r WHERE n > 1 GROUP BY 1"
+)
+
+
 def review_list_audit(
     listed: DataFrame, claims: DataFrame, cohort_codes: Iterable[str] = COHORT, codes: Iterable[str] = METASTATIC
 ) -> DataFrame:

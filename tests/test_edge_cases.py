@@ -11,7 +11,7 @@ from cohortkit.functions.dates import completed_months, utc_date
 from cohortkit.functions.money import parse_charge
 from cohortkit.operators.cohort import first_date_lines, flagged_cohort, patient_summary, select_cohort
 from cohortkit.operators.exclusion import not_in
-from cohortkit.plans import cohorts, progression, reports
+from cohortkit.plans import cohorts, progression, quality, reports
 from tests import rows
 
 
@@ -224,3 +224,29 @@ def test_metastatic_site_sequence(spark):
     )
     got = {(r.sequence, r.sites): r.patients for r in reports.metastatic_site_sequence(select_cohort(lines)).collect()}
     assert got == {("lymph_nodes>liver>lung", 3): 1, ("bone>other", 2): 1}
+
+
+def test_claim_restatement_audit(spark):
+    # Claim line K1/1: delivered twice in one file (a copy), then restated with the same
+    # charge, then with a new charge, then without one.  K2/1: a first delivery with no
+    # receipt date sorts first, then a restatement with the same text.  K3/1: delivered once.
+    def line(claim, received, month, charge):
+        return {"vendor_claim_number": claim, "service_number": "1", "vendor_received_date": rows.d(received),
+                "vendorfilemonth": month, "vendorfilename": f"/landing/{month}/file.parquet",
+                "total_claim_charge_amount_vendor": charge}
+
+    lines = rows.medical(
+        spark,
+        [
+            line("K1", "2021-01-05", "202101", "$1,200.00"),
+            line("K1", "2021-01-05", "202101", "$1,200.00"),
+            line("K1", "2021-02-05", "202102", "1200"),
+            line("K1", "2021-03-05", "202103", "1250.5"),
+            line("K1", "2021-04-05", "202104", None),
+            line("K2", None, "202101", "30"),
+            line("K2", "2021-02-05", "202102", " 30 "),
+            line("K3", "2021-02-05", "202102", "99"),
+        ],
+    )
+    got = {r.vendorfilemonth: (r.restated_lines, r.charge_changed) for r in quality.claim_restatement_audit(lines).collect()}
+    assert got == {"202102": (2, 0), "202103": (1, 1), "202104": (1, 1)}
