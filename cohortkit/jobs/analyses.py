@@ -144,6 +144,11 @@ def metastatic_site_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.metastatic_site_sequence(_cohort(spark, data_dir))
 
 
+def metastatic_site_sequence_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients per site order, by year of their first metastatic line."""
+    return reports.metastatic_site_sequence_by_year(_cohort(spark, data_dir))
+
+
 def payer_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients whose main coverage type changes from one calendar year to the next."""
     return reports.payer_switches(_cohort(spark, data_dir))

@@ -370,13 +370,11 @@ LATE_DELIVERY_IMPACT_SQL = with_ctes(
 )
 
 
-def metastatic_site_sequence(cohort_lines: DataFrame, codes: Iterable[str] = METASTATIC) -> DataFrame:
-    """Patients per order in which metastatic site groups first appear, e.g.
-    ``lymph_nodes>lung``; sites first seen on the same day are listed alphabetically.
-
-    One partially aggregated shuffle by patient carries the first date of each site group
-    as its own column, so a patient costs one fixed-width row per input partition
-    whatever their line count."""
+def _site_orders(cohort_lines: DataFrame, codes: Iterable[str]) -> DataFrame:
+    """Per patient with a dated metastatic line: ``sequence``, ``sites`` and the date of
+    the first metastatic line.  One partially aggregated shuffle by patient carries the
+    first date of each site group as its own column, so a patient costs one fixed-width
+    row per input partition whatever their line count."""
     met = cohort_lines.where(
         F.col("diagnosis_code_2").isin(list(codes)) & F.col(PATIENT).isNotNull() & F.col(SERVICE_DATE).isNotNull()
     ).select(PATIENT, SERVICE_DATE, metastatic_site().alias("site"))
@@ -386,11 +384,26 @@ def metastatic_site_sequence(cohort_lines: DataFrame, codes: Iterable[str] = MET
     )
     seen = F.filter(F.array(*[F.struct(F.col(n).alias("d"), F.lit(n).alias("site")) for n in names]),
                     lambda x: x["d"].isNotNull())
-    per_patient = firsts.select(F.sort_array(seen).alias("_s")).select(
+    return firsts.select(F.sort_array(seen).alias("_s")).select(
         F.array_join(F.transform("_s", lambda x: x["site"]), ">").alias("sequence"),
         F.size("_s").alias("sites"),
+        F.col("_s")[0]["d"].alias("first_date"),
+    )
+
+
+def metastatic_site_sequence(cohort_lines: DataFrame, codes: Iterable[str] = METASTATIC) -> DataFrame:
+    """Patients per order in which metastatic site groups first appear, e.g.
+    ``lymph_nodes>lung``; sites first seen on the same day are listed alphabetically."""
+    return _site_orders(cohort_lines, codes).groupBy("sequence", "sites").agg(F.count(F.lit(1)).alias("patients"))
+
+
+def metastatic_site_sequence_by_year(cohort_lines: DataFrame, codes: Iterable[str] = METASTATIC) -> DataFrame:
+    """The site order report per calendar year of each patient's first metastatic line,
+    to follow how spread patterns change between years."""
+    orders = _site_orders(cohort_lines, codes)
+    return orders.groupBy(F.year("first_date").alias("year"), "sequence", "sites").agg(
+        F.count(F.lit(1)).alias("patients")
     )
-    return per_patient.groupBy("sequence", "sites").agg(F.count(F.lit(1)).alias("patients"))
 
 
 METASTATIC_SITE_SEQUENCE_SQL = with_ctes(
@@ -406,3 +419,12 @@ METASTATIC_SITE_SEQUENCE_SQL = with_ctes(
     "s AS (SELECT patient_id, string_agg(site, '>' ORDER BY d, site) AS sequence, CAST(count(*) AS INTEGER) AS sites "
     "FROM m GROUP BY 1)",
 ) + "SELECT sequence, sites, count(*) AS patients FROM s GROUP BY 1, 2"
+
+
+METASTATIC_SITE_SEQUENCE_BY_YEAR_SQL = METASTATIC_SITE_SEQUENCE_SQL.replace(
+    "CAST(count(*) AS INTEGER) AS sites FROM m",
+    "CAST(count(*) AS INTEGER) AS sites, CAST(year(min(d)) AS INTEGER) AS year FROM m",
+).replace(
+    "SELECT sequence, sites, count(*) AS patients FROM s GROUP BY 1, 2",
+    "SELECT year, sequence, sites, count(*) AS patients FROM s GROUP BY 1, 2, 3",
+)

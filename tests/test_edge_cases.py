@@ -224,6 +224,9 @@ def test_metastatic_site_sequence(spark):
     )
     got = {(r.sequence, r.sites): r.patients for r in reports.metastatic_site_sequence(select_cohort(lines)).collect()}
     assert got == {("lymph_nodes>liver>lung", 3): 1, ("bone>other", 2): 1}
+    by_year = reports.metastatic_site_sequence_by_year(select_cohort(lines)).collect()
+    got = {(r.year, r.sequence, r.sites): r.patients for r in by_year}
+    assert got == {(2021, "lymph_nodes>liver>lung", 3): 1, (2020, "bone>other", 2): 1}
 
 
 def test_claim_restatement_audit(spark):
