@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import licenses, overlap, packing, secret_scan, shards, toxicity, vectors
+from cohortkit.llm import licenses, overlap, packing, secret_scan, shards, subwords, toxicity, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +22,14 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subword ids of all documents, and whether decoding them gives the text back."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    encoded = docs.withColumn("ids", subwords.encode("text", model))
+    return encoded.select("doc_id", "ids", (subwords.decode("ids", model) == F.col("text")).alias("restored"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 24 shards of nearly equal bytes, equal texts together."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text").withColumn(
