@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 # Optional dollar sign, then plain digits or digits grouped by commas in threes, then an
 # optional decimal point with one or two digits.  Applied after trimming spaces.
-CHARGE_PATTERN = r"^\$?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]{1,2})?$"
+CHARGE_PATTERN = r"^\$?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]{1,2})?\z"
 
 
 def parse_charge(text: str | Column) -> Column:
-    """The amount as decimal(38,2), or NULL when the text is NULL, empty or not money
-    (an amount too large for the type also gives NULL rather than failing the job)."""
+    """The amount as decimal(38,2), or NULL when the text is NULL, empty or not money.
+    An amount of more than 36 digits before the point fails the job: no total could hold it."""
     col = F.col(text) if isinstance(text, str) else text
     trimmed = F.trim(col)
-    return F.when(
-        trimmed.rlike(CHARGE_PATTERN),
-        F.regexp_replace(trimmed, r"[$,]", "").try_cast("decimal(38,2)"),
-    )
+    amount = F.regexp_replace(trimmed, r"[$,]", "").try_cast("decimal(38,2)")
+    too_large = F.raise_error(F.concat(F.lit("amount out of range: "), trimmed)).cast("decimal(38,2)")
+    return F.when(trimmed.rlike(CHARGE_PATTERN), F.coalesce(amount, too_large))

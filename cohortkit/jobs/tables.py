@@ -51,7 +51,7 @@ def curate_medical_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_cohort_table(spark: SparkSession, data_dir: str) -> DataFrame:
     _ns(spark)
     out = run_dir(spark, "cohort_table")
-    return pt.build_cohort_table(src.medical_claims(spark, data_dir), out, table=_table("tc_patients"))
+    return pt.build_cohort_table(src.medical_claims(spark, data_dir), out, table=_table("cohort_lines"))
 
 
 def build_first_diagnosis_record(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def build_first_diagnosis_record(spark: SparkSession, data_dir: str) -> DataFram
 def build_flagged_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     _ns(spark)
     out = run_dir(spark, "flagged_cohort")
-    return pt.build_flagged_cohort(src.medical_claims(spark, data_dir), out, table=_table("dtc_mx_patients"))
+    return pt.build_flagged_cohort(src.medical_claims(spark, data_dir), out, table=_table("flagged_cohort"))
 
 
 def build_flagged_pharmacy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,14 +72,14 @@ def build_flagged_pharmacy(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "flagged_pharmacy")
     cohort = select_cohort(src.medical_claims(spark, data_dir))
     return pt.build_flagged_pharmacy(
-        src.pharmacy_claims(spark, data_dir), cohort, out, table=_table("tc_rx_patients")
+        src.pharmacy_claims(spark, data_dir), cohort, out, table=_table("flagged_pharmacy")
     )
 
 
 def build_progression_table(spark: SparkSession, data_dir: str) -> DataFrame:
     _ns(spark)
     cohort = select_cohort(src.medical_claims(spark, data_dir))
-    return pt.build_progression_table(spark, cohort, run_dir(spark, "progression"), _table("metastatic_patient_cp"))
+    return pt.build_progression_table(spark, cohort, run_dir(spark, "progression"), _table("progression"))
 
 
 def insert_progression_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,13 +110,13 @@ def flag_service_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def scratch_sample_table(spark: SparkSession, data_dir: str) -> DataFrame:
     _ns(spark)
     records = first_date_lines(select_cohort(src.medical_claims(spark, data_dir)))
-    return pt.scratch_sample_table(records, run_dir(spark, "scratch_sample"), _table("test_delta"))
+    return pt.scratch_sample_table(records, run_dir(spark, "scratch_sample"), _table("scratch_sample"))
 
 
 def refresh_first_diagnosis_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     _ns(spark)
     cohort = select_cohort(src.medical_claims(spark, data_dir))
-    return pt.refresh_first_diagnosis_flag(spark, cohort, run_dir(spark, "cohort_delta"), _table("tc_patients_delta"))
+    return pt.refresh_first_diagnosis_flag(spark, cohort, run_dir(spark, "cohort_delta"), _table("updatable_cohort"))
 
 
 def quarantine_unusable_claims(spark: SparkSession, data_dir: str) -> DataFrame:

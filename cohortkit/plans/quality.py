@@ -175,11 +175,8 @@ def claim_charge_totals(claims: DataFrame) -> DataFrame:
     """Per file month: claims, claims whose charge parses as money, those that do not,
     and the exact total of parsed charges.  A claim is a (file, claim number) pair; its
     charge is the text its lines carry (lines missing it do not hide it)."""
-    # Amounts are parsed per line as decimal(18,2), a fixed-width type, so the per-claim
-    # step is a hash aggregation; lines missing the charge do not hide the claim's charge.
-    # Amounts beyond 10^16 count as unparsed.
     per_claim = claims.groupBy("vendorfilemonth", "vendorfilename", "vendor_claim_number").agg(
-        F.max(parse_charge("total_claim_charge_amount_vendor").try_cast("decimal(18,2)")).alias("_amount")
+        F.max(parse_charge("total_claim_charge_amount_vendor")).alias("_amount")
     )
     return (
         per_claim.groupBy("vendorfilemonth")
@@ -219,7 +216,7 @@ def claim_restatement_audit(claims: DataFrame, key: Sequence[str] = LINE_KEY) ->
     copies cost nothing and each line's window holds at most one row per delivery."""
     delivery = ["vendor_received_date", "vendorfilename", "vendorfilemonth"]
     versions = claims.groupBy(*key, *delivery).agg(
-        F.max(parse_charge("total_claim_charge_amount_vendor").try_cast("decimal(18,2)")).alias("_amount")
+        F.max(parse_charge("total_claim_charge_amount_vendor")).alias("_amount")
     )
     order = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in delivery])
     ranked = versions.select(
@@ -236,7 +233,7 @@ def claim_restatement_audit(claims: DataFrame, key: Sequence[str] = LINE_KEY) ->
 
 CLAIM_RESTATEMENT_AUDIT_SQL = (
     f"WITH l AS (SELECT *, CASE WHEN regexp_full_match(trim(total_claim_charge_amount_vendor), '{CHARGE_PATTERN}') "
-    "THEN TRY_CAST(replace(replace(trim(total_claim_charge_amount_vendor), '$', ''), ',', '') AS DECIMAL(18,2)) END AS a "
+    "THEN TRY_CAST(replace(replace(trim(total_claim_charge_amount_vendor), '$', ''), ',', '') AS DECIMAL(38,2)) END AS a "
     "FROM medical_claims), "
     "v AS (SELECT vendor_claim_number, service_number, vendor_received_date, vendorfilename, vendorfilemonth, "
     "max(a) AS a FROM l GROUP BY 1, 2, 3, 4, 5), "

@@ -258,14 +258,14 @@ YOY_PATIENT_GROWTH_SQL = (
 
 
 # Site groups of secondary (metastatic) diagnosis codes, by code prefix, ICD-10 then
-# ICD-9: lymph nodes C77 / 196, lung C780 / 1970, liver C787 / 1977, brain C793 / 1983,
-# bone C795 / 1985.  Other metastatic codes fall in "other".
+# ICD-9: lymph nodes C77, C7B01 / 196, lung C780 / 1970, liver C787, C7B02 / 1977,
+# brain C793 / 1983, bone C795, C7B03 / 1985.  Other metastatic codes fall in "other".
 METASTATIC_SITES = (
-    ("lymph_nodes", ("C77", "196")),
+    ("lymph_nodes", ("C77", "C7B01", "196")),
     ("lung", ("C780", "1970")),
-    ("liver", ("C787", "1977")),
+    ("liver", ("C787", "C7B02", "1977")),
     ("brain", ("C793", "1983")),
-    ("bone", ("C795", "1985")),
+    ("bone", ("C795", "C7B03", "1985")),
 )
 
 

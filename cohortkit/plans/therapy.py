@@ -362,27 +362,30 @@ PERSISTENCE_DAYS = (90, 180, 365)
 
 def therapy_persistence(fills: DataFrame, horizons=PERSISTENCE_DAYS) -> DataFrame:
     """Persistence on each patient's first targeted therapy (earliest first fill, ties
-    alphabetical): per horizon of d days, patients who started it and patients whose
-    supply of that brand still covers day d after the first fill (last fill date plus
-    its largest days supply, minus one day, on or after first fill plus d days)."""
-    duration = therapy_duration(fills)
-    first = duration.groupBy(PATIENT).agg(
-        F.min(F.struct("first_fill_date", "therapy", "covered_until")).alias("f")
-    )
-    days = F.explode(F.array(*[F.lit(d) for d in horizons])).alias("days")
-    per = first.select(PATIENT, "f.*", days)
-    covered = F.coalesce(F.col("covered_until") >= F.date_add(F.col("first_fill_date"), F.col("days")), F.lit(False))
-    return per.groupBy(F.col("days").cast("int").alias("days")).agg(
-        F.count(F.lit(1)).alias("patients"), F.count_if(covered).alias("persisting")
-    )
+    alphabetical).  Per horizon of d days: patients whose day d after the first fill lies
+    within the data, which end on the last fill date of all, and those of them with a fill
+    of that therapy whose days supply reach from on or before day d to that day."""
+    first = first_fills(fills).groupBy(PATIENT).agg(F.min(F.struct("first_fill_date", "therapy")).alias("f"))
+    started = first.select(PATIENT, F.col("f.therapy").alias(BRAND), "f.first_fill_date")
+    supply = fills.select(PATIENT, BRAND, FILL_DATE, F.date_add(FILL_DATE, F.coalesce("days_supply", F.lit(0)) - 1).alias("_until"))
+    on_day = {d: F.date_add("first_fill_date", d) for d in horizons}
+    covered = started.join(supply, [PATIENT, BRAND]).groupBy(PATIENT, "first_fill_date").agg(
+        *(F.max((F.col(FILL_DATE) <= day) & (F.col("_until") >= day)).alias(f"_{d}") for d, day in on_day.items()))
+    days = F.explode(F.array(*(F.struct(F.lit(d).alias("days"), day.alias("day"), F.col(f"_{d}").alias("on"))
+                               for d, day in on_day.items()))).alias("h")
+    end = fills.agg(F.max(FILL_DATE)).scalar()
+    return covered.select(days).select("h.*").where(F.col("day") <= end).groupBy("days").agg(
+        F.count(F.lit(1)).alias("patients"), F.count_if("on").alias("persisting"))
 
 
 THERAPY_PERSISTENCE_SQL = with_ctes(
-    "d AS (" + THERAPY_DURATION_SQL + ")",
-    "r AS (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY first_fill_date, therapy) AS k FROM d)",
+    FILLS_CTE,
+    "r AS (SELECT patient_id, ndc_proprietaryname AS therapy, min(date_of_service) AS start FROM fills GROUP BY 1, 2 "
+    "QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY start, therapy) = 1)",
     "h AS (SELECT unnest([" + ", ".join(str(d) for d in PERSISTENCE_DAYS) + "]) AS days)",
 ) + (
-    "SELECT CAST(h.days AS INTEGER) AS days, count(*) AS patients, "
-    "count(CASE WHEN r.covered_until >= r.first_fill_date + CAST(h.days AS INTEGER) THEN 1 END) AS persisting "
-    "FROM r, h WHERE r.k = 1 GROUP BY 1"
+    "SELECT CAST(days AS INTEGER) AS days, count(*) AS patients, count(*) FILTER (WHERE EXISTS (SELECT 1 FROM fills f "
+    "WHERE f.patient_id = r.patient_id AND f.ndc_proprietaryname = r.therapy AND r.start + CAST(days AS INTEGER) "
+    "BETWEEN f.date_of_service AND f.date_of_service + f.days_supply - 1)) AS persisting "
+    "FROM r, h WHERE r.start + CAST(days AS INTEGER) <= (SELECT max(date_of_service) FROM fills) GROUP BY 1"
 )

@@ -89,7 +89,7 @@ def register_external_table(
     registration (the files are never touched), so there is always exactly one.
     """
     _checked_name(table)
-    footer = spark.read.parquet(path).schema
+    footer = spark.read.option("mergeSchema", "true").parquet(path).schema  # later files may bring columns
     if declared is None:
         schema = footer
     else:
@@ -134,11 +134,14 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def create_versioned_table(df: DataFrame, root: str, table: str) -> DataFrame:
-    """Copy ``df`` into an updatable table: version 1 under ``root``, registered as ``table``."""
-    spark = df.sparkSession
-    if _versions(spark, root):
-        raise FileExistsError(f"{root} already holds versions of a table")
-    return save_table(df, version_path(root, 1), table=table)
+    """Copy ``df`` into an updatable table: version 1 under ``root``, registered as ``table``.
+
+    Versions that a stopped run left without registering the table are passed over: a
+    rerun writes the next one."""
+    spark, held = df.sparkSession, _versions(df.sparkSession, root)
+    if held and spark.catalog.tableExists(table):
+        raise FileExistsError(f"{root} already holds versions of {table}")
+    return save_table(df, version_path(root, max(held, default=0) + 1), table=table)
 
 
 def declare_table(spark: SparkSession, table: str, root: str, schema: T.StructType) -> DataFrame:

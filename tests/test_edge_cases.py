@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from cohortkit.functions.dates import completed_months, utc_date
 from cohortkit.functions.money import parse_charge
+from cohortkit.plans.reports import metastatic_site
+from cohortkit.plans.therapy import therapy_persistence
 from cohortkit.operators.cohort import first_date_lines, flagged_cohort, patient_summary, select_cohort
 from cohortkit.operators.exclusion import not_in
 from cohortkit.plans import cohorts, progression, quality, reports
@@ -197,9 +199,29 @@ def test_completed_months_against_stepping(spark):
     assert got == [_months_brute(a, b) for a, b in pairs]
 
 
-def test_parse_charge_never_fails_on_huge_amounts(spark):
-    df = spark.createDataFrame([("9" * 60,), ("$" + "1,000" * 15,)], "t string")
-    assert [r[0] for r in df.select(parse_charge("t")).collect()] == [None, None]
+def test_large_charges_count_in_full_and_none_vanishes(spark):
+    texts = ["$" + "1" + "0" * 17, "5.00\n", " 5.00 ", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(parse_charge("t")).collect()] == [10**17, None, 5, None]
+    with pytest.raises(Exception, match="out of range"):
+        spark.createDataFrame([("9" * 60,)], "t string").select(parse_charge("t")).collect()
+
+
+def test_neuroendocrine_sites(spark):
+    lines = rows.medical(spark, [{"patient_id": c, "diagnosis_code_2": c} for c in ("C7B01", "C7B02", "C7B03", "C7B09")])
+    found = {r["diagnosis_code_2"]: r["site"] for r in lines.select("diagnosis_code_2", metastatic_site().alias("site")).collect()}
+    assert found == {"C7B01": "lymph_nodes", "C7B02": "liver", "C7B03": "bone", "C7B09": "other"}
+
+
+def test_persistence_needs_supply_on_the_day(spark):
+    # P: two fills 17 months apart, so nothing on any of the days.  Q: supplied on day 90
+    # only.  R starts 100 days before the data end, so only day 90 counts.
+    day = rows.d
+    data = [("P", "2020-01-01", 30), ("P", "2021-06-01", 30), ("Q", "2020-01-01", 100), ("R", "2021-02-21", 91), ("R", "2021-03-01", None)]
+    fills = spark.createDataFrame([(p, "LENVIMA", day(d), n) for p, d, n in data],
+                                  "patient_id string, ndc_proprietaryname string, date_of_service date, days_supply int")
+    got = {r["days"]: (r["patients"], r["persisting"]) for r in therapy_persistence(fills).collect()}
+    assert got == {90: (3, 2), 180: (2, 0), 365: (2, 0)}
 
 
 def test_metastatic_site_sequence(spark):

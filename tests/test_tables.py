@@ -136,7 +136,7 @@ def test_scratch_sample_is_a_sub_multiset(spark, data_root, where):
     from cohortkit.operators.cohort import first_date_lines
 
     records = first_date_lines(select_cohort(src.medical_claims(spark, os.path.join(data_root, "odd"))))
-    sample = pt.scratch_sample_table(records, where, _name("test_delta"))
+    sample = pt.scratch_sample_table(records, where, _name("scratch_sample"))
     got, pool = rows_of(sample.collect()), rows_of(records.collect())
     assert sum(got.values()) == min(5, sum(pool.values()))
     assert not (got - pool)
@@ -147,3 +147,21 @@ def test_quarantine_splits_input(spark, data_root, where):
     clean, quarantined = pt.quarantine_unusable_claims(claims, f"{where}/clean", f"{where}/q")
     assert clean.count() + quarantined.count() == claims.count()
     assert rows_of(clean.collect()) + rows_of(quarantined.drop("reject_reason").collect()) == rows_of(claims.collect())
+
+
+def test_registration_keeps_columns_of_later_files(spark, where):
+    spark.range(2).write.parquet(f"{where}/deliveries/a")
+    spark.range(2, 4).selectExpr("id", "'x' AS added").write.parquet(f"{where}/deliveries/b")
+    spark.read.parquet(f"{where}/deliveries/a").write.mode("append").parquet(f"{where}/all")
+    spark.read.parquet(f"{where}/deliveries/b").write.mode("append").parquet(f"{where}/all")
+    tb.create_namespace(spark, "cohort_work")
+    got = tb.register_external_table(spark, f"cohort_work.{_name()}", f"{where}/all")
+    assert sorted(map(tuple, got.select("id", "added").collect()), key=lambda r: r[0]) == [(0, None), (1, None), (2, "x"), (3, "x")]
+
+
+def test_progression_table_recovers_from_a_stop_before_registration(spark, data_root, where):
+    cohort = select_cohort(src.medical_claims(spark, os.path.join(data_root, "odd")))
+    spark.createDataFrame([], PROGRESSION).write.parquet(tb.version_path(where, 1))  # written, never registered
+    table = _name("progression")
+    first = pt.build_progression_table(spark, cohort, where, table).count()
+    assert first and pt.build_progression_table(spark, cohort, where, table).count() == first
