@@ -2,12 +2,17 @@
 
 1. One pass over the texts hashes each document's distinct n-grams and derives a few
    band keys from their minima.  Documents with equal sets become one class.
-2. Classes that share a band key form candidate clusters.  A pair at the threshold
-   shares no band with a probability below one in a million, a closer pair more rarely.
-3. Inside a cluster, n-grams are hashed into groups and the counts per group are the
-   points of a packed R-tree.  The summed coordinate minima bound the overlap of two
-   boxes or points from above, so pairs that cannot reach the threshold are dropped
-   without looking at their n-grams; the others are verified exactly.
+2. Classes that share a band key are candidates.  A pair at the threshold shares none with
+   a probability below one in a million, a closer pair more rarely.
+3. Each class is first compared once, beside others of its most common band key and the
+   first class there.  This joins most of a large group at a cost that grows with its size.
+4. Only where a band key still holds unconnected classes, those outside the largest
+   connected part are compared with all others of the key.
+
+To compare classes, n-grams are hashed into groups and the counts per group are the points
+of a packed R-tree.  The summed coordinate minima bound the overlap of two boxes or points
+from above, so pairs that cannot reach the threshold are dropped without looking at their
+n-grams; the others are verified exactly.
 """
 
 from __future__ import annotations
@@ -18,16 +23,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.llm.groups import Links, connected_components, pair_blocks
+from cohortkit.llm.groups import Links, connected_components
 from cohortkit.llm.storage import settle
 
 BANDS, BAND_ROWS = 24, 5      # 1 - (1 - 0.85**5)**24 > 0.999999
 GROUPS = 256                  # coordinates of a count vector
 LEAF = 32                     # points in a leaf of the tree
-BLOCK_ROWS = 512              # documents in half a block
+BLOCK_ROWS = 512              # documents that are compared together, or with as many others
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.random.default_rng(7).integers(1, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -125,6 +130,44 @@ def linked_roots(sets: list[np.ndarray], percent: int, sides: np.ndarray) -> np.
     return links.roots()
 
 
+def _chunk(chunks: str) -> Column:
+    return F.expr(f"cast(pmod(xxhash64(node), {chunks}) as int)")
+
+
+def home_blocks(members: DataFrame, rows: int) -> DataFrame:
+    """Each node of ``members`` (``node``, ``cell``, ``size``, ``hub``) in one block.
+
+    A node goes to its largest cell.  Large cells are cut into blocks of about ``rows``
+    nodes, and the cell's hub joins every block, so that copies of it connect across
+    blocks.  Returns ``node``, ``cell``, ``left``, ``right`` and ``side``.
+    """
+    homes = members.groupBy("node").agg(F.max_by(F.struct("cell", "size", "hub"), F.struct("size", "cell")).alias("home"))
+    own = homes.select("node", "home.cell", "home.hub", _chunk(f"ceil(home.size / {rows})").alias("left"))
+    hubs = own.groupBy("cell", "left").agg(F.min("hub").alias("node"))
+    return own.select("node", "cell", "left").unionByName(hubs).distinct().withColumns({"right": F.lit(0), "side": F.lit(0)})
+
+
+def open_blocks(members: DataFrame, blocks: DataFrame, parts: DataFrame, rows: int) -> DataFrame:
+    """The comparisons that are left after those of ``home_blocks``.
+
+    ``parts`` has the connected part (``component``) of nodes.  In a cell with several
+    parts, the nodes outside the largest one (side 0) meet all nodes (side 1) in blocks of
+    about ``rows`` nodes of each side.  Cells that were one block before are left out.
+    """
+    held = members.join(blocks.select("node", "cell", F.lit(True).alias("met")), ["node", "cell"], "left").join(
+        parts, "node", "left").select("node", "cell", "met", F.coalesce("component", "node").alias("part"))
+    counts = held.groupBy("cell", "part").agg(F.count("*").alias("n"), F.count("met").alias("met"))
+    cells = counts.groupBy("cell").agg(
+        F.max_by("part", F.struct("n", "part")).alias("main"), F.sum("n").alias("size"), F.sum("met").alias("met"),
+        (F.sum("n") - F.max("n")).alias("few")).where(f"few > 0 and (met < size or size > {rows})").select(
+        "cell", "main", F.ceil(F.col("few") / rows).cast("int").alias("lefts"), F.ceil(F.col("size") / rows).cast("int").alias("rights"))
+    laid = held.join(cells, "cell")
+    few = laid.where("part <> main").select(
+        "node", "cell", _chunk("lefts").alias("left"), F.explode(F.expr("sequence(0, rights - 1)")).alias("right"), F.lit(0).alias("side"))
+    return few.unionByName(laid.select(
+        "node", "cell", F.explode(F.expr("sequence(0, lefts - 1)")).alias("left"), _chunk("rights").alias("right"), F.lit(1).alias("side")))
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """The group of near copies of every document.
 
@@ -143,21 +186,26 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         F.min("doc_id").alias("node"), F.first("bands").alias("bands")), "overlap-classes")
 
     cells = classes.select("node", F.explode("bands").alias("cell"))
-    shared = cells.groupBy("cell").agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b < most")
-    clusters = connected_components(cells.join(shared, "cell").select(F.col("node").alias("a"), "b"))
-    blocks = pair_blocks(clusters.select("node", F.col("component").alias("cluster")), BLOCK_ROWS)
+    shared = cells.groupBy("cell").agg(
+        F.count("*").alias("size"), F.min("node").alias("hub"), F.bit_xor(F.xxhash64("node")).alias("nodes")).where("size > 1")
+    shared = shared.groupBy("size", "hub", "nodes").agg(F.min("cell").alias("cell")).drop("nodes")  # equal cells once
+    members = settle(cells.join(shared, "cell"), "overlap-members")
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         sets = [shingles(t, n) for t in block["text"]]
         full = [k for k, grams in enumerate(sets) if len(grams)]
         nodes = block["node"].to_numpy()[full]
-        roots = linked_roots([sets[k] for k in full], percent, block["chunk"].to_numpy()[full])
+        roots = linked_roots([sets[k] for k in full], percent, block["side"].to_numpy()[full])
         return pd.DataFrame({"a": nodes, "b": nodes[roots]})
 
-    links = blocks.join(texts, blocks["node"] == texts["doc_id"]).select(
-        "cluster", "left", "right", "chunk", "node", "text").groupBy("cluster", "left", "right").applyInPandas(
-        compare, "a long, b long")
-    components = connected_components(links)
+    def linked(blocks: DataFrame) -> DataFrame:
+        return blocks.join(texts.withColumnRenamed("doc_id", "node"), "node").groupBy("cell", "left", "right").applyInPandas(
+            compare, "a long, b long").where("a <> b")
+
+    first = settle(home_blocks(members, BLOCK_ROWS), "overlap-blocks")
+    parts = connected_components(linked(first))
+    rest = linked(open_blocks(members, first, parts, BLOCK_ROWS))
+    components = connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest))
     return signed.join(classes.select("set_key", "node"), "set_key", "left").join(components, "node", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))
         .alias("component_id"))
