@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit.functions.codes import COHORT_EARLY, PHARMACY_NDC
 from cohortkit.operators.cohort import first_date_lines, flagged_cohort, patient_summary, select_cohort
 from cohortkit.operators.therapy import therapy_fills
-from cohortkit.plans import cohorts, estimates, progression, quality, reports, therapy
+from cohortkit.plans import cohorts, estimates, follow_up, progression, quality, reports, therapy
 from cohortkit.sources import claims as src
 
 
@@ -346,3 +346,36 @@ def approx_procedure_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_progression_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_progression_gap_quantiles(_intervals(spark, data_dir))
+
+
+# Follow-up ------------------------------------------------------------------------
+
+
+def therapy_days_covered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of days with supply in the first year of each patient's targeted therapies."""
+    return follow_up.therapy_days_covered(_fills(spark, data_dir))
+
+
+def prescriber_therapy_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients started on each targeted therapy, per prescriber."""
+    return follow_up.prescriber_therapy_starts(_fills(spark, data_dir))
+
+
+def untreated_metastatic_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metastatic patients who never filled a targeted therapy, per year of onset and state."""
+    return follow_up.untreated_metastatic_patients(_cohort(spark, data_dir), _fills(spark, data_dir))
+
+
+def new_patients_with_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First diagnoses, and whether six months of enrollment before them confirm them as new."""
+    return follow_up.new_patients_with_lookback(_cohort(spark, data_dir), src.enrollment_periods(spark, data_dir))
+
+
+def patient_timeline(spark: SparkSession, data_dir: str, patient_ids: list[str] | None = None) -> DataFrame:
+    """All medical and pharmacy claims of the given patients, by default those listed for
+    chart abstraction."""
+    if patient_ids is None:
+        chosen = src.patient_list(spark, data_dir).where("list_name = 'chart_abstraction'")
+    else:
+        chosen = spark.createDataFrame([(p,) for p in patient_ids], "patient_id string")
+    return follow_up.patient_timeline(src.medical_claims(spark, data_dir), src.pharmacy_claims(spark, data_dir), chosen)

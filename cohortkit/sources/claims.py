@@ -55,3 +55,7 @@ def ndc_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "patient_list")
+
+
+def enrollment_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "enrollment_periods")

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("medical_claims", "pharmacy_claims", "ndc_directory", "patient_list")
+TABLES = ("medical_claims", "pharmacy_claims", "ndc_directory", "patient_list", "enrollment_periods")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

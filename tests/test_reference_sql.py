@@ -11,11 +11,11 @@ import os
 import pytest
 
 from cohortkit.jobs import analyses, tables
-from cohortkit.plans import cohorts, progression, quality, reports, therapy
+from cohortkit.plans import cohorts, follow_up, progression, quality, reports, therapy
 from cohortkit.plans import tables as saved
 from tests.oracle import compare, duck
 
-PLAN_MODULES = (cohorts, reports, progression, therapy, quality, saved)
+PLAN_MODULES = (cohorts, reports, progression, therapy, follow_up, quality, saved)
 SQL_ALIASES = {"pharmacy_claims_by_ndc": therapy.PHARMACY_CLAIMS_BY_NDC_SQL}
 
 
