@@ -238,15 +238,14 @@ def yoy_patient_growth(yearly: DataFrame) -> DataFrame:
     """Yearly counts with the immediately preceding calendar year's count and the change.
 
     ``yearly`` is (year, patients) with one row per year, such as ``patients_per_year``.
-    The join is between two per-year tables, a few dozen rows each.
+    Each row also stands for the year after it, so the counts are computed only once.
     """
-    prior = yearly.select((F.col("year") + 1).alias("year"), F.col("patients").alias("previous_patients"))
-    return yearly.join(prior, "year", "left").select(
-        "year",
-        "patients",
-        "previous_patients",
-        (F.col("patients") - F.col("previous_patients")).alias("change"),
-    )
+    none = F.lit(None).cast("long")
+    both = yearly.select(F.explode(F.array(
+        F.struct("year", F.col("patients").alias("now"), none.alias("before")),
+        F.struct((F.col("year") + 1).alias("year"), none.alias("now"), F.col("patients").alias("before")))).alias("y"))
+    counts = both.groupBy("y.year").agg(F.max("y.now").alias("patients"), F.max("y.before").alias("previous_patients"))
+    return counts.where("patients is not null").withColumn("change", F.col("patients") - F.col("previous_patients"))
 
 
 YOY_PATIENT_GROWTH_SQL = (
@@ -342,18 +341,14 @@ def late_delivery_impact(cohort_lines: DataFrame, cutoff: str = "2020-12-31", re
     """Per year of first cohort date: new patients as known from lines received up to
     ``cutoff``, as known from all lines, and the change.  Late deliveries can add
     patients and move first dates to earlier years."""
-    limit = F.lit(cutoff).cast("date")
-    before = new_patients_per_year(cohort_lines.where(F.col(received) <= limit)).withColumnRenamed(
-        "patients", "patients_at_cutoff"
-    )
-    after = new_patients_per_year(cohort_lines).withColumnRenamed("patients", "patients_now")
-    joined = after.join(before, "year", "full")
-    return joined.select(
-        "year",
-        F.coalesce("patients_at_cutoff", F.lit(0)).cast("long").alias("patients_at_cutoff"),
-        F.coalesce("patients_now", F.lit(0)).cast("long").alias("patients_now"),
-        (F.coalesce("patients_now", F.lit(0)) - F.coalesce("patients_at_cutoff", F.lit(0))).cast("long").alias("change"),
-    )
+    known = F.when(F.col(received) <= F.lit(cutoff).cast("date"), F.col(SERVICE_DATE))
+    firsts = cohort_lines.where(F.col(PATIENT).isNotNull() & F.col(SERVICE_DATE).isNotNull()).groupBy(PATIENT).agg(
+        F.min(known).alias("then"), F.min(SERVICE_DATE).alias("now"))
+    years = firsts.select(F.explode(F.array(
+        F.struct(F.year("then").alias("year"), F.lit(1).alias("then"), F.lit(0).alias("now")),
+        F.struct(F.year("now").alias("year"), F.lit(0).alias("then"), F.lit(1).alias("now")))).alias("y")).where("y.year is not null")
+    return years.groupBy("y.year").agg(F.sum("y.then").alias("patients_at_cutoff"), F.sum("y.now").alias("patients_now")).withColumn(
+        "change", F.col("patients_now") - F.col("patients_at_cutoff"))
 
 
 LATE_DELIVERY_IMPACT_SQL = with_ctes(
