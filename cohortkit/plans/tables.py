@@ -42,21 +42,12 @@ def curate_claims(
     """Rewrite delivered claim lines as a curated table: one folder per delivery month,
     rows sorted by patient and date inside every file, Snappy-compressed.
 
-    The sort happens within each write task, so there is no shuffle; sorted patient
-    tokens compress well and give row groups tight patient ranges, which lets lookups of
-    one patient skip most of the data.  Rows and values are unchanged.
+    Sorted patient tokens compress well and give row groups tight patient ranges, which
+    lets lookups of one patient skip most of the data.  Rows and values are unchanged.
     """
-    spark = claims.sparkSession
-    if tb.path_has_data(spark, path) and not overwrite:
-        raise FileExistsError(f"{path} holds data; pass overwrite=True to replace it")
-    (
-        claims.sortWithinPartitions(partition_column, *sort_columns)
-        .write.mode("overwrite")
-        .option("compression", "snappy")
-        .partitionBy(partition_column)
-        .parquet(path)
-    )
-    return spark.read.schema(claims.schema).parquet(path).select(*claims.columns)
+    laid_out = tb.by_size(claims, partition_column).sortWithinPartitions(partition_column, *sort_columns)
+    tb.save_table(laid_out, path, overwrite=overwrite, partition_by=[partition_column])
+    return tb.read_saved(claims.sparkSession, path, claims.schema).select(*claims.columns)
 
 
 def build_cohort_table(
@@ -102,12 +93,14 @@ def build_progression_table(spark: SparkSession, cohort_lines: DataFrame, root:
 def insert_progression_rows(
     spark: SparkSession, cohort_lines: DataFrame, root: str, table: str, runs: int = 2
 ) -> DataFrame:
-    """Declare the empty progression table and append the rows ``runs`` times by position;
-    each run adds its rows again, as a plain ``INSERT INTO`` does."""
-    tb.declare_table(spark, table, root, PROGRESSION)
+    """Declare the progression table and insert the rows ``runs`` times by position; each
+    run adds its rows again, as a plain ``INSERT INTO`` does.  The first one replaces what
+    a stopped call left."""
+    if not spark.catalog.tableExists(table):
+        tb.declare_table(spark, table, root, PROGRESSION)
     rows = progression_table(cohort_lines)
-    for _ in range(runs):
-        tb.insert_by_position(rows, table)
+    for run in range(runs):
+        tb.insert_by_position(rows, table, overwrite=run == 0)
     return spark.table(table)
 
 
@@ -133,7 +126,7 @@ def flag_service_year(spark: SparkSession, table: str, year: int = 2020, column:
 
 def scratch_sample_table(records: DataFrame, root: str, table: str, n: int = 5) -> DataFrame:
     """Save any ``n`` rows of ``records`` as a small updatable scratch table."""
-    return tb.create_versioned_table(records.limit(n), root, table)
+    return tb.save_table(records.limit(n), root, table)
 
 
 def refresh_first_diagnosis_flag(
@@ -141,8 +134,8 @@ def refresh_first_diagnosis_flag(
 ) -> DataFrame:
     """Copy the cohort into an updatable table, add ``column`` and set it on every row
     from the patient's earliest date, in one rewrite; repeating the update is a no-op."""
-    if not tb.list_folders(spark, root):
-        tb.create_versioned_table(cohort_lines, root, table)
+    if not spark.catalog.tableExists(table):
+        tb.save_table(cohort_lines, root, table)
     if column not in spark.table(table).columns:
         tb.add_column(spark, table, column, "INT")
     return refresh_flag(spark, table, column)
@@ -177,8 +170,8 @@ def upsert_progression_table(
     their cohort lines and upserted by patient id.  Re-running the merge changes nothing."""
     cohort = select_cohort(claims)
     limit = F.lit(cutoff).cast("date")
-    if not tb.list_folders(spark, root):
-        tb.create_versioned_table(progression_table(cohort.where(F.col(received) <= limit)), root, table)
+    if not spark.catalog.tableExists(table):
+        tb.save_table(progression_table(cohort.where(F.col(received) <= limit)), root, table)
     touched = distinct_patients(cohort.where(~(F.col(received) <= limit) | F.col(received).isNull()))
     updates = progression_table(keep_matching_spread(cohort, touched, PATIENT))
     return tb.merge_by_key(spark, table, updates, [PATIENT])
@@ -194,15 +187,17 @@ def incremental_cohort_append(
 ) -> DataFrame:
     """Append the cohort lines of each delivery month not yet committed, in ascending
     month order, one commit per month; a stopped run resumes after the last commit.
-    Months with no cohort line are committed with an empty folder-less entry.
+    Months with no cohort line are committed too.  Lines without a month are an error.
 
     ``max_months`` bounds the months appended by this run (None: all pending).  The
     month list is one row per calendar month of delivery, so it is collected.
     """
     appender = tb.MonthlyAppender(spark, root)
     done = set(appender.committed())
-    months = sorted(r[0] for r in claims.select(month_column).distinct().collect() if r[0] is not None)
-    pending = [m for m in months if m not in done]
+    months = {r[0] for r in claims.select(month_column).distinct().collect()}
+    if None in months:
+        raise ValueError(f"some lines have no {month_column}")
+    pending = sorted(months - done)
     if max_months is not None:
         pending = pending[:max_months]
     appender.append(select_cohort(claims, codes), month_column, pending)

@@ -31,7 +31,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Taken from ``spark.checkpoint.dir`` when the cluster names one.  Otherwise the
     session's warehouse folder is used (where Spark keeps managed tables), and a folder
-    in it is registered for ``DataFrame.checkpoint`` when none is set.
+    in it is registered for ``DataFrame.checkpoint`` when none is set.  On a cluster, a
+    warehouse on the local disk is an error, as other machines would not see its files.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
@@ -39,6 +40,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
     if configured:
         return configured
+    if not sc.master.startswith("local") and spark.conf.get("spark.sql.warehouse.dir").startswith(("/", "file:")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     base = os.path.join(_strip_scheme(spark.conf.get("spark.sql.warehouse.dir")), "_cohortkit")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(base, "rdd-checkpoints"))

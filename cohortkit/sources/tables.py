@@ -11,6 +11,7 @@ versions are left in place.  One writer per table is assumed.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -102,67 +103,64 @@ def register_external_table(
     return spark.table(table)
 
 
+def version_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v{version:05d}"
+
+
+def _versions(spark: SparkSession, root: str, complete: bool = False) -> list[int]:
+    """Numbers of the versions under ``root``, or of those whose writing has ended."""
+    found = sorted(int(n[1:]) for n in list_folders(spark, root) if re.fullmatch(r"v\d{5}", n))
+    return [v for v in found if not complete or path_has_data(spark, f"{version_path(root, v)}/_SUCCESS")]
+
+
 def save_table(
     df: DataFrame,
-    path: str,
+    root: str,
     table: str | None = None,
     overwrite: bool = False,
-    compression: str = "snappy",
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Write ``df`` as Snappy Parquet at ``path`` (create-as-select) and read it back.
+    """Save ``df`` as Snappy Parquet, the next version under ``root``, and read it back.
 
-    A non-empty ``path`` is replaced only when ``overwrite`` is given explicitly;
-    otherwise the call fails and the existing data stays.  With ``table`` the folder is
-    also registered in the catalog.
+    With ``table`` that version is also registered in the catalog.  A table that exists
+    (without a name: a complete version under ``root``) is replaced only when ``overwrite``
+    is given; otherwise the call fails.  Nothing is deleted, so readers of the version
+    before go on undisturbed.  What a stopped run left behind is passed over: a rerun with
+    the same arguments leaves one complete current copy.
     """
     spark = df.sparkSession
-    if path_has_data(spark, path) and not overwrite:
-        raise FileExistsError(f"{path} holds data; pass overwrite=True to replace it")
-    df.write.mode("overwrite").option("compression", compression).parquet(path)
+    taken = spark.catalog.tableExists(_checked_name(table)) if table else bool(_versions(spark, root, complete=True))
+    if taken and not overwrite:
+        raise FileExistsError(f"{table or root} holds data; pass overwrite=True to replace it")
+    path = version_path(root, max(_versions(spark, root), default=0) + 1)
+    df.write.mode("errorifexists").option("compression", "snappy").partitionBy(*partition_by).parquet(path)
     if table is not None:
-        _unregister(spark, _checked_name(table))
-        spark.catalog.createTable(table, path=path, source="parquet", compression=compression)
+        _unregister(spark, table)
+        spark.catalog.createTable(table, path=path, source="parquet", compression="snappy")
     return spark.read.parquet(path)
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v{version:05d}"
-
-
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    return sorted(int(n[1:]) for n in list_folders(spark, root) if re.fullmatch(r"v\d{5}", n))
-
-
-def create_versioned_table(df: DataFrame, root: str, table: str) -> DataFrame:
-    """Copy ``df`` into an updatable table: version 1 under ``root``, registered as ``table``.
-
-    Versions that a stopped run left without registering the table are passed over: a
-    rerun writes the next one."""
-    spark, held = df.sparkSession, _versions(df.sparkSession, root)
-    if held and spark.catalog.tableExists(table):
-        raise FileExistsError(f"{root} already holds versions of {table}")
-    return save_table(df, version_path(root, max(held, default=0) + 1), table=table)
-
-
 def declare_table(spark: SparkSession, table: str, root: str, schema: T.StructType) -> DataFrame:
-    """Declare an empty typed, updatable table: an empty version 1 under ``root``."""
-    empty = spark.createDataFrame([], schema)
-    return create_versioned_table(empty, root, table)
+    """Declare an empty typed, updatable table: an empty version under ``root``."""
+    return save_table(spark.createDataFrame([], schema), root, table)
 
 
 def insert_by_position(df: DataFrame, table: str, overwrite: bool = False) -> None:
     """Insert rows matching columns by position (cast to the table's types).
 
-    Appending twice stores the rows twice; ``overwrite`` replaces the content, so a
-    rerun after a stop leaves exactly one copy.
+    Appending twice stores the rows twice; ``overwrite`` replaces the content by a new
+    version, so a rerun after a stop leaves exactly one copy.
     """
     spark = df.sparkSession
     target = spark.table(_checked_name(table)).schema
     if len(target.fields) != len(df.columns):
         raise ValueError(f"{table} has {len(target.fields)} columns, the rows have {len(df.columns)}")
     typed = df.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, target.fields)])
-    typed.write.insertInto(table, overwrite=overwrite)
-    spark.catalog.refreshTable(table)
+    if overwrite:
+        rewrite_table(spark, table, typed)
+    else:
+        typed.write.insertInto(table)
+        spark.catalog.refreshTable(table)
 
 
 def add_column(spark: SparkSession, table: str, name: str, data_type: str) -> DataFrame:
@@ -222,69 +220,61 @@ def merge_by_key(spark: SparkSession, table: str, updates: DataFrame, key: Seque
 class MonthlyAppender:
     """Grow a table one delivery month per commit, resumable after a stop.
 
-    Layout under ``root``: ``data/_delivery=<month>/`` holds each month's rows and
-    ``commits/<month>`` is an empty marker file per committed month.  Pending months are
-    written in one distributed job with dynamic partition overwrite (a retried month
-    replaces its own folder, so it never doubles), and then committed one by one in
-    ascending order.  Readers see only committed months.
+    Pending months are written a few at a time, each time to a fresh folder
+    ``data/<run>/_delivery=<month>/``, and then committed one by one in ascending order: an
+    empty marker file ``commits/<month>.<run>`` says which folder holds a month.  Readers
+    see only committed months, so what a stopped run wrote without committing never counts.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _data(self, month: str) -> str:
-        if not re.fullmatch(r"[0-9A-Za-z_-]+", month):
-            raise ValueError(f"not a plain month label: {month!r}")
-        return f"{self.root}/data/_delivery={month}"
+    def _commits(self) -> dict[str, str]:
+        """The folder of each committed month."""
+        fs, p = _fs(self.spark, f"{self.root}/commits")
+        names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile()) if fs.exists(p) else []
+        return {month: f"{self.root}/data/{run}/_delivery={month}" for month, run in (n.split(".") for n in names)}
 
     def committed(self) -> list[str]:
-        fs, p = _fs(self.spark, f"{self.root}/commits")
-        if not fs.exists(p):
-            return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
-
-    def _commit(self, month: str) -> None:
-        jvm = self.spark.sparkContext._jvm
-        fs, _ = _fs(self.spark, self.root)
-        tmp = jvm.org.apache.hadoop.fs.Path(f"{self.root}/commits/.{month}.tmp")
-        final = jvm.org.apache.hadoop.fs.Path(f"{self.root}/commits/{month}")
-        fs.create(tmp, True).close()
-        if not fs.rename(tmp, final) and not fs.exists(final):
-            raise OSError(f"could not commit month {month}")
-
-    def append(self, rows: DataFrame, month_column: str, months: Sequence[str]) -> list[str]:
-        """Write the rows of ``months`` (those not committed yet), then commit each month."""
+        return list(self._commits())
+
+    def append(self, rows: DataFrame, month_column: str, months: Sequence[str], at_once: int = 12) -> list[str]:
+        """Write the rows of ``months`` (those not committed yet), and commit each month.
+
+        ``at_once`` months share a write job, so a stop costs the work of so many at most.
+        """
         pending = sorted(set(months) - set(self.committed()))
-        if not pending:
-            return []
-        for m in pending:
-            self._data(m)
-        batch = rows.where(F.col(month_column).isin(pending)).withColumn("_delivery", F.col(month_column))
-        (
-            batch.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("compression", "snappy")
-            .partitionBy("_delivery")
-            .parquet(f"{self.root}/data")
-        )
-        for m in pending:
-            self._commit(m)
+        for month in pending:
+            if not re.fullmatch(r"[0-9A-Za-z_-]+", month):
+                raise ValueError(f"not a plain month label: {month!r}")
+        for k in range(0, len(pending), at_once):
+            run, group = uuid.uuid4().hex, pending[k : k + at_once]
+            batch = rows.where(F.col(month_column).isin(group)).withColumn("_delivery", F.col(month_column))
+            by_size(batch, "_delivery").write.option("compression", "snappy").partitionBy("_delivery").parquet(f"{self.root}/data/{run}")
+            for month in group:
+                fs, marker = _fs(self.spark, f"{self.root}/commits/{month}.{run}")
+                fs.create(marker, False).close()
         return pending
 
     def read(self, schema: T.StructType) -> DataFrame:
         """The committed months' rows, under ``schema``."""
-        months = self.committed()
-        if not months:
-            return self.spark.createDataFrame([], schema)
-        fs, _ = _fs(self.spark, self.root)
-        jvm = self.spark.sparkContext._jvm
-        present = [m for m in months if fs.exists(jvm.org.apache.hadoop.fs.Path(self._data(m)))]
+        present = [path for path in self._commits().values() if path_has_data(self.spark, path)]
         if not present:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[self._data(m) for m in present])
+        return self.spark.read.schema(schema).parquet(*present)
 
 
-def read_saved(spark: SparkSession, path: str) -> DataFrame:
-    """Read a saved Parquet table back by its path."""
-    return spark.read.parquet(path)
+def by_size(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` dealt out for a write partitioned by ``column``: rows of one value together,
+    large values over several tasks, so that the number of files follows the data's size."""
+    return rows.hint("rebalance", column)
+
+
+def read_saved(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
+    """The newest complete version of a table saved under ``root``."""
+    held = _versions(spark, root, complete=True)
+    if not held:
+        raise FileNotFoundError(f"{root} holds no complete version")
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(version_path(root, held[-1]))

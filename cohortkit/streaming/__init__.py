@@ -3,6 +3,6 @@
 A stream keeps its aggregation state in the state store (RocksDB-backed, so state can
 exceed memory) and checkpoints offsets and state, so a restart resumes without losing
 or double-counting lines.  Each micro-batch writes the keys it changed to a changelog
-folder named by batch id; a replayed batch overwrites its own folder, which makes the
-sink exactly-once.  The current result is the latest changelog row per key.
+folder named by batch id.  The current result is the latest changelog row per key, so
+the rows that a replayed batch writes again count once.
 """

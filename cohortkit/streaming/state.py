@@ -43,14 +43,14 @@ def start_changelog(
 ) -> StreamingQuery:
     """Start ``aggregated`` (a streaming aggregation) in update mode.
 
-    Each micro-batch's changed rows go to ``changelog/batch_id=<id>``, written with
-    overwrite so that a batch replayed after a restart replaces its own output.
+    Each micro-batch's changed rows go to ``changelog/batch_id=<id>``.  A batch replayed
+    after a restart adds the same values again, which ``latest_state`` counts once.
     """
     spark = aggregated.sparkSession
     _use_rocksdb(spark)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").option("compression", "snappy").parquet(f"{changelog}/batch_id={batch_id}")
+        batch.write.mode("append").option("compression", "snappy").parquet(f"{changelog}/batch_id={batch_id}")
 
     writer = aggregated.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         write_batch
@@ -65,8 +65,10 @@ def start_changelog(
 
 
 def _snapshots(spark: SparkSession, changelog: str) -> list[int]:
-    names = list_folders(spark, f"{changelog.rstrip('/')}_snapshots")
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("through="))
+    """Batches that a completely written snapshot reaches through to."""
+    root = f"{changelog.rstrip('/')}_snapshots"
+    names = [n for n in list_folders(spark, root) if n.startswith("through=") and path_has_data(spark, f"{root}/{n}/_SUCCESS")]
+    return sorted(int(n.split("=", 1)[1]) for n in names)
 
 
 def latest_state(spark: SparkSession, changelog: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
@@ -103,7 +105,7 @@ def compact_changelog(spark: SparkSession, changelog: str, keys: Sequence[str],
     if latest is None or latest in _snapshots(spark, changelog):
         return latest
     state = latest_state(spark, changelog, keys, schema)
-    state.write.mode("overwrite").option("compression", "snappy").parquet(
+    state.write.mode("append").option("compression", "snappy").parquet(
         f"{changelog.rstrip('/')}_snapshots/through={latest}"
     )
     return latest

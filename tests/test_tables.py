@@ -72,7 +72,7 @@ def test_insert_by_position_twice_doubles_rows(spark, where):
 
 def test_failed_rewrite_leaves_previous_version(spark, where):
     table = _name("scratch")
-    tb.create_versioned_table(spark.range(4).withColumn("flag", F.lit(None).cast("int")), where, table)
+    tb.save_table(spark.range(4).withColumn("flag", F.lit(None).cast("int")), where, table)
     bad = spark.table(table).withColumn("flag", F.raise_error(F.lit("boom")).cast("int"))
     with pytest.raises(Exception):
         tb.rewrite_table(spark, table, bad)
@@ -83,7 +83,7 @@ def test_failed_rewrite_leaves_previous_version(spark, where):
 
 def test_add_then_update_column(spark, where):
     table = _name("records")
-    tb.create_versioned_table(spark.range(3).withColumn("d", F.lit("2020-05-01").cast("date")), where, table)
+    tb.save_table(spark.range(3).withColumn("d", F.lit("2020-05-01").cast("date")), where, table)
     added = tb.add_column(spark, table, "first_diagnosis_flag", "INT")
     assert {r.first_diagnosis_flag for r in added.collect()} == {None}
     updated = tb.update_column(spark, table, "first_diagnosis_flag", F.when(F.year("d") == 2020, 1).otherwise(0))
@@ -100,7 +100,7 @@ def test_refresh_flag_is_idempotent(spark, data_root, where):
 
 def test_merge_by_key_updates_inserts_and_is_idempotent(spark, where):
     table = _name("merge")
-    tb.create_versioned_table(spark.createDataFrame([("A", 1), ("B", 2)], "k string, v int"), where, table)
+    tb.save_table(spark.createDataFrame([("A", 1), ("B", 2)], "k string, v int"), where, table)
     updates = spark.createDataFrame([("B", 20), ("C", 30)], "k string, v int")
     once = sorted(tuple(r) for r in tb.merge_by_key(spark, table, updates, ["k"]).collect())
     twice = sorted(tuple(r) for r in tb.merge_by_key(spark, table, updates, ["k"]).collect())
@@ -165,3 +165,39 @@ def test_progression_table_recovers_from_a_stop_before_registration(spark, data_
     table = _name("progression")
     first = pt.build_progression_table(spark, cohort, where, table).count()
     assert first and pt.build_progression_table(spark, cohort, where, table).count() == first
+
+
+def test_named_jobs_refuse_replace_and_recover(spark, data_root, where):
+    from cohortkit.jobs import tables as jobs
+
+    data, table = os.path.join(data_root, "odd"), f"cohort_work.{_name()}"
+    spark.range(3).write.parquet(tb.version_path(where, 1))  # written by a run that stopped before registering it
+    first = rows_of(jobs.build_cohort_table(spark, data, where, table).collect())
+    with pytest.raises(FileExistsError):
+        jobs.build_cohort_table(spark, data, where, table)
+    jobs.build_cohort_table(spark, data, where, table, overwrite=True)
+    assert rows_of(spark.table(table).collect()) == first
+
+    table = f"cohort_work.{_name()}"
+    rows = rows_of(jobs.insert_progression_rows(spark, data, f"{where}/p", table).collect())
+    assert set(rows.values()) == {2}
+    assert rows_of(jobs.insert_progression_rows(spark, data, f"{where}/p", table).collect()) == rows
+
+
+def test_stopped_append_keeps_the_months_before(spark, where):
+    months = [f"2020{m:02d}" for m in range(1, 6)]
+    rows = spark.createDataFrame([(m, k) for m in months for k in range(3)], "month string, k int")
+    failing = rows.withColumn("k", F.when(F.col("month") == "202004", F.raise_error(F.lit("stopped")).cast("int")).otherwise(F.col("k")))
+    appender = tb.MonthlyAppender(spark, where)
+    with pytest.raises(Exception, match="stopped"):
+        appender.append(failing, "month", months, at_once=2)
+    assert appender.committed() == months[:2]
+    assert appender.append(rows, "month", months, at_once=2) == months[2:]
+    assert rows_of(appender.read(rows.schema).collect()) == rows_of(rows.collect())
+
+
+def test_curated_files_follow_size_not_tasks(spark, where):
+    rows = spark.range(0, 4000, 1, 20).selectExpr("concat('20200', 1 + id % 5) AS vendorfilemonth", "string(id) AS patient_id", "date'2020-01-01' AS service_from_date")
+    saved = pt.curate_claims(rows, where)
+    assert rows_of(saved.collect()) == rows_of(rows.collect())
+    assert len(saved.inputFiles()) == 5
