@@ -18,6 +18,7 @@ n-grams; the others are verified exactly.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,12 +30,19 @@ from pyspark.sql import functions as F
 from cohortkit.llm.groups import Links, connected_components
 from cohortkit.llm.storage import settle
 
-BANDS, BAND_ROWS = 24, 5      # 1 - (1 - 0.85**5)**24 > 0.999999
+BAND_ROWS = 5                 # minima in a band key
+MISSED = 1e-6                 # chance that a pair at the threshold shares no band key
 GROUPS = 256                  # coordinates of a count vector
 LEAF = 32                     # points in a leaf of the tree
 BLOCK_ROWS = 512              # documents that are compared together, or with as many others
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_FACTORS = np.random.default_rng(7).integers(1, 2**63, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def band_factors(percent: int) -> np.ndarray:
+    """Odd factors that each put the n-grams in another order, one row for each band key
+    that a similarity of ``percent`` takes."""
+    bands = math.ceil(math.log(MISSED) / math.log1p(-((percent / 100) ** BAND_ROWS))) if percent < 100 else 1
+    return np.random.default_rng(7).integers(1, 2**63, (bands, BAND_ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 class _WordHashes(dict):
@@ -68,18 +76,20 @@ def shingles(text: bytes | None, n: int) -> np.ndarray:
     return np.unique(out)
 
 
-def _band_keys(grams: np.ndarray) -> np.ndarray:
-    least = np.full(len(_FACTORS), np.iinfo(np.uint64).max, np.uint64)
+def _band_keys(grams: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    least = np.full(factors.size, np.iinfo(np.uint64).max, np.uint64)
     for k in range(0, len(grams), 2048):
-        np.minimum(least, (_FACTORS[:, None] * grams[None, k : k + 2048]).min(axis=1), out=least)
-    keys = np.arange(BANDS, dtype=np.uint64)
-    for column in least.reshape(BANDS, BAND_ROWS).T:
+        np.minimum(least, (factors.reshape(-1, 1) * grams[None, k : k + 2048]).min(axis=1), out=least)
+    keys = np.arange(len(factors), dtype=np.uint64)
+    for column in least.reshape(factors.shape).T:
         keys = (keys ^ column) * _MIX
         keys ^= keys >> np.uint64(31)
     return keys.view(np.int64)
 
 
-def _signatures(n: int):
+def _signatures(n: int, percent: int):
+    factors = band_factors(percent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, keys, bands = [], [], []
@@ -87,7 +97,7 @@ def _signatures(n: int):
                 grams = shingles(text.as_py(), n)
                 sizes.append(len(grams))
                 keys.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest() if len(grams) else None)
-                bands.append(_band_keys(grams) if len(grams) else np.empty(0, np.int64))
+                bands.append(_band_keys(grams, factors) if len(grams) else np.empty(0, np.int64))
             ends = np.cumsum([0, *map(len, bands)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
@@ -180,7 +190,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     links with nothing and has a NULL component.  Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    signed = settle(texts.mapInArrow(_signatures(n), "doc_id long, n_shingles long, set_key binary, bands array<long>"),
+    signed = settle(texts.mapInArrow(_signatures(n, percent), "doc_id long, n_shingles long, set_key binary, bands array<long>"),
                     "overlap-signatures")
     classes = settle(signed.where("doc_id is not null and set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("node"), F.first("bands").alias("bands")), "overlap-classes")
