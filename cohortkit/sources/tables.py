@@ -213,8 +213,11 @@ def merge_by_key(spark: SparkSession, table: str, updates: DataFrame, key: Seque
     new keys inserted, other rows kept.  Re-running with the same updates changes
     nothing.  ``updates`` must hold at most one row per key."""
     current = spark.table(table)
-    kept = current.join(updates.select(*key), list(key), "left_anti").select(*current.columns)
-    return rewrite_table(spark, table, kept.unionByName(updates.select(*current.columns)))
+    old, new = current.alias("old"), updates.select(*current.columns, F.lit(True).alias("_updated")).alias("new")
+    same_key = [F.col(f"old.{k}") == F.col(f"new.{k}") for k in key]
+    merged = old.join(new, same_key, "full")  # one join, so that the updates are computed once
+    return rewrite_table(spark, table, merged.select(
+        *(F.when(F.col("_updated"), F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in current.columns)))
 
 
 class MonthlyAppender:
