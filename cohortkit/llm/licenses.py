@@ -1,50 +1,62 @@
 """Known licence texts found by the digest of their canonical form.
 
-A text is canonical in lower case, without copyright lines and punctuation, with one
-spelling for words that licences write in several ways.  Equal digests of whole texts then
+A text is canonical in lower case, without copyright lines, names of parties and
+punctuation, with one spelling for words that licences write in several ways.  Equal digests of whole texts then
 mean the same licence.  Whole documents and single lines are looked up, since a one-line
 notice is an entire licence text of its own.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MOST_KNOWN = 20_000   # known texts, whose digests every executor holds
 
-# Licence notices and short licences by SPDX identifier.
-KNOWN = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0-only"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "SPDX-License-Identifier: MIT"),
-    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
-
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
-IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
-ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
-THIS SOFTWARE."""),
-)
+# How a notice names its licence.
+NOTICES = tuple(f"{subject}{verb} under {article}" for subject in ("", *(f"This {thing} is " for thing in (
+    "work", "project", "program", "software", "document"))) for verb in ("licensed", "released", "distributed") for article in (
+    "", "the ", "the terms of the "))
+
+
+def _read_known() -> Iterator[tuple[str, str]]:
+    """Licences and their texts from ``known_licenses.jsonl``, full texts before notices.
+
+    A line has the SPDX identifier ``license``; ``bodies``, texts that often stand under a
+    heading; ``texts``, which include theirs, and standard headers of source files;
+    ``names`` for headings and notices; and ``tags`` for SPDX lines.
+    """
+    for line in files(__package__).joinpath("known_licenses.jsonl").read_text("utf-8").splitlines():
+        entry = json.loads(line)
+        names, bodies = entry.get("names", []), entry.get("bodies", [])
+        headings = [f"{article}{name}{short}" for name in names for article in ("", "The ") for short in ("", f" ({entry['license']})")]
+        texts = [*bodies, *entry.get("texts", []), *(f"{heading}\n\n{body}" for body in bodies for heading in headings),
+                 *(f"SPDX-License-Identifier: {tag}" for tag in entry["tags"]), *(notice + name for name in names for notice in NOTICES)]
+        yield from ((entry["license"], text) for text in texts)
+
+
+KNOWN = tuple(_read_known())
 
 # Spellings that licences use for one another, and the one kept.
 SPELLINGS = (("licence", "license"), ("licences", "licenses"), ("licenced", "licensed"), ("sublicence", "sublicense"),
              ("organisation", "organization"), ("favour", "favor"), ("merchantibility", "merchantability"),
              ("http", "https"), ("v", "version"))
-NOTICE = r"^(copyright|c [12]\d{3}|all rights reserved$)\b"
+# A copyright line, but not a line of a licence's own sentences that begins with the word.
+NOTICE = (r"^(copyright(?! (notices?|holders?|owners?|laws?|licenses?|statements?|interests?|permissions?|treaty|treaties|disclaimers?|"
+          r"doctrines?|rights?|status|and|or|in|on|is|as|to|for|resulting|the (software|library|work|program))\b)|"
+          r"c [12]\d{3}|all rights reserved$)\b")
+# The parties that a licence names, between the words around them.
+PARTIES = r"\b(names? of|provided by|shall|as is and) (?:\S+ ){1,12}?(nor the names?|as is|be liable|disclaims?)\b"
 
 
 def canonical_lines(text: Column) -> Column:
     """A text's lines as lower-case words with single spaces, copyright lines left out."""
-    text = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
+    text = F.regexp_replace(F.lower(text), r"(?<=\d)\+(?![\d+])", " or later ")  # as in GPL-2.0+
+    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     text = F.concat(F.lit(" "), F.replace(text, F.lit("\n"), F.lit(" \n ")), F.lit(" "))
     for other, kept in SPELLINGS:
         text = F.replace(text, F.lit(f" {other} "), F.lit(f" {kept} "))
@@ -53,7 +65,8 @@ def canonical_lines(text: Column) -> Column:
 
 
 def whole(lines: Column) -> Column:
-    return F.array_join(F.filter(lines, lambda line: line != ""), " ")
+    """The lines as one text, without the names of parties."""
+    return F.regexp_replace(F.array_join(F.filter(lines, lambda line: line != ""), " "), PARTIES, "$1 $2")
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
