@@ -23,10 +23,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies (five-word sequences,
-    similarity 0.8), and every document without ``doc_id``."""
-    dropped = overlap.near_duplicates(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies (five-word sequences, similarity 0.8): the one
+    with the smallest ``doc_id``.  Each row counts by itself, also if it shares its
+    ``doc_id`` with others or has none."""
+    rows = settle(docs.withColumn("row_number", F.monotonically_increasing_id()), "corpus-rows")
+    groups = overlap.near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_number"), "component_id").join(rows.select("row_number", "doc_id"), "row_number")
+    kept = groups.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")).alias("first")).select("first.row_number")
+    dropped = groups.join(kept, "row_number", "left_anti").select("row_number")
+    return rows.join(dropped, "row_number", "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
