@@ -19,7 +19,7 @@ from cohortkit.llm.groups import connected_components, pair_blocks
 from cohortkit.llm.storage import settle
 
 WIDTH = 1.2            # of an interval; unit vectors at right angles are 1.41 apart
-MISSED = 1e-3          # chance that a pair at the threshold meets in no table
+MISSED = 1e-6          # chance that a pair at the threshold meets in no table
 BLOCK_ROWS = 1024      # vectors in half a block
 
 
