@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.llm import licenses, overlap, packing, secret_scan, shards, subwords, toxicity, vectors
+from cohortkit.llm import licenses, overlap, packing, secret_scan, shards, subwords, toxicity, vectors, whitening
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,3 +76,16 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their four-word sequences."""
     return overlap.near_duplicates(_table(spark, data_dir, "documents"), n=4, percent=85)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on up to 32 uncorrelated components of equal variance, with how far each
+    lies from the mean and how well the whitening worked."""
+    given = _table(spark, data_dir, "embeddings").select("vec_id", whitening.fixed_point("embedding", 64, 1_000_000).alias("vector"))
+    model = whitening.fit_whitening(given)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    shares = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances))
+    return model.apply(given).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, "at").alias("explained"), F.lit(model.identity_error(given)).alias("identity_error"))
