@@ -52,10 +52,8 @@ def test_stretches_equal_a_plain_search(monkeypatch, at_once):
         assert repeats.find_repeats(np.array(words, np.int64)) == plain(words), words
 
 
-@pytest.mark.parametrize("batch_bytes", [1 << 19, 100])
-def test_documents(spark, monkeypatch, batch_bytes):
-    monkeypatch.setattr(repeats, "BATCH_BYTES", batch_bytes)
-    texts = [None, "", " \t\n", "no no no no no no", "No no no no no no", "a b\x0ba b\na  b a b end", "é è " * 5 + "ê", "x " * 50_000,
+def test_documents(spark):
+    texts = [None, "", " \t\n", "no no no no no no", "No no no no no no", "a b\x0ba b\na  b a b end", "é è " * 5 + "ê", "x " * 400_000,
              "no no no", "no no no", "a\x00b " * 6, " ".join(map(str, range(30_000))) + " tail" * 6,
              *(" ".join("w%d" % w for w in words) for words in list(sequences())[:40])]
     docs = spark.createDataFrame([(k if k else None, t, 7, "x") for k, t in enumerate(texts)], "doc_id long, text string, start int, repeats string")
@@ -64,7 +62,7 @@ def test_documents(spark, monkeypatch, batch_bytes):
     for k, text in enumerate(texts):
         words = (text or "").encode().split()
         numbers = {w: i for i, w in enumerate(dict.fromkeys(words))}
-        want = plain([numbers[w] for w in words]) if len(words) < 10_000 else [(0, 50_000, 1)] if k == 7 else [(30_000, 6, 1)]
+        want = plain([numbers[w] for w in words]) if len(words) < 10_000 else [(0, 400_000, 1)] if k == 7 else [(30_000, 6, 1)]
         assert [tuple(r) for r in rows[k]["repeats"]] == want and rows[k]["n_words"] == len(words)
         dropped = {i for start, length, period in want for i in range(start + period, start + length)}
         assert rows[k]["collapsed"] == b" ".join(w for i, w in enumerate(words) if i not in dropped).decode()
