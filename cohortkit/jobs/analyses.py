@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit.functions.codes import COHORT_EARLY, PHARMACY_NDC
 from cohortkit.operators.cohort import first_date_lines, flagged_cohort, patient_summary, select_cohort
 from cohortkit.operators.therapy import therapy_fills
-from cohortkit.plans import cohorts, estimates, follow_up, progression, quality, reports, therapy
+from cohortkit.plans import charges, cohorts, estimates, follow_up, population, progression, quality, regimens, reports, review_lists, therapy
 from cohortkit.sources import claims as src
 
 
@@ -379,3 +379,37 @@ def patient_timeline(spark: SparkSession, data_dir: str, patient_ids: list[str]
     else:
         chosen = spark.createDataFrame([(p,) for p in patient_ids], "patient_id string")
     return follow_up.patient_timeline(src.medical_claims(spark, data_dir), src.pharmacy_claims(spark, data_dir), chosen)
+
+
+def lines_of_therapy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's regimens of targeted drugs in order, filled or billed on medical claims."""
+    return regimens.lines_of_therapy(regimens.treatments(_fills(spark, data_dir), src.medical_claims(spark, data_dir)))
+
+
+def charges_around_metastasis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charges per patient in the year before and the year after metastatic onset."""
+    return charges.charges_around_metastasis(src.medical_claims(spark, data_dir), _cohort(spark, data_dir))
+
+
+# Population -----------------------------------------------------------------------
+
+
+def age_sex_adjusted_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New patients per 100,000 enrolled person-years, crude and adjusted for age and sex."""
+    return population.age_sex_adjusted_incidence(
+        _cohort(spark, data_dir), src.patient_demographics(spark, data_dir), src.enrollment_periods(spark, data_dir))
+
+
+def progression_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odds ratios of metastasis within two years by age, sex and recorded history."""
+    return population.progression_risk_factors(_cohort(spark, data_dir), src.patient_demographics(spark, data_dir))
+
+
+def matched_comparison_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metastatic patients, each with a non-metastatic one of equal sex, age and start."""
+    return population.matched_comparison_patients(_cohort(spark, data_dir), src.patient_demographics(spark, data_dir))
+
+
+def list_membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members of each review list by month, who joined and left, and stray removals."""
+    return review_lists.list_membership_history(src.patient_list(spark, data_dir), src.patient_list_removals(spark, data_dir))

@@ -59,3 +59,11 @@ def patient_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrollment_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "enrollment_periods")
+
+
+def patient_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "patient_demographics")
+
+
+def patient_list_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "patient_list_removals")

@@ -10,7 +10,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("medical_claims", "pharmacy_claims", "ndc_directory", "patient_list", "enrollment_periods")
+TABLES = ("medical_claims", "pharmacy_claims", "ndc_directory", "patient_list", "enrollment_periods", "patient_list_removals",
+          "patient_demographics")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
