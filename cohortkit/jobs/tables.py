@@ -111,9 +111,9 @@ def export_cohort_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_service_year(
     spark: SparkSession, data_dir: str, root: str | None = None, table: str | None = None, overwrite: bool = False
 ) -> DataFrame:
-    """Save the first-diagnosis records, then flag those serviced in 2020."""
+    """Save the first-diagnosis records, if there are none, then flag those serviced in 2020."""
     root, table = _place(spark, "first_diagnosis_flagged", root, table)
-    tb.save_table(first_date_lines(_cohort(spark, data_dir)), root, table, overwrite=overwrite)
+    tb.ensure_table(first_date_lines(_cohort(spark, data_dir)), root, table, overwrite)
     return pt.flag_service_year(spark, table)
 
 
@@ -144,3 +144,12 @@ def upsert_progression_table(spark: SparkSession, data_dir: str, root: str | Non
 def incremental_cohort_append(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append the cohort lines of each delivery month that ``root`` doesn't hold yet."""
     return pt.incremental_cohort_append(spark, src.medical_claims(spark, data_dir), root or run_dir(spark, "cohort_by_month"))
+
+
+def prepare_analysis_database(
+    spark: SparkSession, data_dir: str, root: str | None = None, database: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """Save all tables that the analyses start from in one database, and count them."""
+    return pt.prepare_analysis_database(
+        src.medical_claims(spark, data_dir), src.pharmacy_claims(spark, data_dir), database or f"analysis_{uuid.uuid4().hex[:12]}",
+        root or run_dir(spark, "analysis_database"), overwrite)

@@ -8,6 +8,7 @@ storage, so the caller sees exactly what a later reader will see.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,8 +118,9 @@ def export_cohort_snapshot(spark: SparkSession, cohort_path: str, column: str =
 
 def flag_service_year(spark: SparkSession, table: str, year: int = 2020, column: str = "first_diagnosis_flag") -> DataFrame:
     """Add an int ``column`` to a saved table (NULL on existing rows), then set it to 1 on
-    lines serviced in ``year`` and 0 elsewhere, in one rewrite."""
-    tb.add_column(spark, table, column, "INT")
+    lines serviced in ``year`` and 0 elsewhere, in one rewrite.  Repeating it changes nothing."""
+    if column not in spark.table(table).columns:
+        tb.add_column(spark, table, column, "INT")
     start, end = F.lit(f"{year:04d}-01-01").cast("date"), F.lit(f"{year + 1:04d}-01-01").cast("date")
     value = flag((F.col(SERVICE_DATE) >= start) & (F.col(SERVICE_DATE) < end))
     return tb.update_column(spark, table, column, value)
@@ -148,6 +150,35 @@ def refresh_flag(spark: SparkSession, table: str, column: str = "first_diagnosis
     return tb.rewrite_table(spark, table, flag_first_date(base, name=column).select(*current.columns))
 
 
+def prepare_analysis_database(
+    claims: DataFrame, rx: DataFrame, database: str, root: str, overwrite: bool = False
+) -> DataFrame:
+    """Save the five tables that the analyses start from, in ``database`` and under ``root``:
+    ``cohort_lines``, ``first_diagnosis_records``, ``flagged_cohort``, ``flagged_pharmacy`` and
+    ``progression``.  Returns the rows and patients of each.
+
+    Finished tables are kept unless ``overwrite`` is given, so a run that was stopped goes on
+    where it ended.  The claims are read once; the other tables start from ``cohort_lines``.
+    """
+    spark = claims.sparkSession
+    tb.create_namespace(spark, database)
+
+    def saved(name: str, rows: DataFrame) -> DataFrame:
+        return tb.ensure_table(rows, f"{root.rstrip('/')}/{name}", f"{database}.{name}", overwrite)
+
+    cohort = saved("cohort_lines", select_cohort(claims))
+    tables = {
+        "cohort_lines": cohort,
+        "first_diagnosis_records": saved("first_diagnosis_records", first_date_lines(cohort)),
+        "flagged_cohort": saved("flagged_cohort", flagged_cohort(cohort)),
+        "flagged_pharmacy": saved("flagged_pharmacy", flagged_pharmacy(rx, cohort)),
+        "progression": saved("progression", progression_table(cohort)),
+    }
+    counts = [rows.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(PATIENT).alias("patients")).select(
+        F.lit(name).alias("table_name"), "rows", "patients") for name, rows in tables.items()]
+    return reduce(DataFrame.unionAll, counts)
+
+
 def quarantine_unusable_claims(claims: DataFrame, clean_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Write usable lines to ``clean_path`` and unusable ones, with ``reject_reason``, to
     ``quarantine_path``; returns both tables read back (clean, quarantined)."""
@@ -236,3 +267,9 @@ INSERT_PROGRESSION_ROWS_SQL = (
 )
 PROGRESSION_PATIENT_IDS_SQL = "SELECT patient_id FROM (" + PROGRESSION_TABLE_SQL + ")"
 EXPORT_COHORT_SNAPSHOT_SQL = "SELECT * EXCLUDE (diagnosis_array) FROM (" + _COHORT_ROWS + ")"
+PREPARE_ANALYSIS_DATABASE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows, count(DISTINCT patient_id) AS patients FROM ({rows})"
+    for name, rows in {
+        "cohort_lines": BUILD_COHORT_TABLE_SQL, "first_diagnosis_records": BUILD_FIRST_DIAGNOSIS_RECORD_SQL,
+        "flagged_cohort": BUILD_FLAGGED_COHORT_SQL, "flagged_pharmacy": BUILD_FLAGGED_PHARMACY_SQL,
+        "progression": BUILD_PROGRESSION_TABLE_SQL}.items())

@@ -140,6 +140,52 @@ def save_table(
     return spark.read.parquet(path)
 
 
+def ensure_table(df: DataFrame, root: str, table: str, overwrite: bool = False) -> DataFrame:
+    """The finished ``table``, or ``df`` saved as such; with ``overwrite`` always the latter.
+
+    For jobs that a stop may interrupt anywhere: a complete version that wasn't registered
+    yet is registered, and what was written in part is written anew.
+    """
+    spark = df.sparkSession
+    held = _versions(spark, root, complete=True)
+    if not overwrite and not spark.catalog.tableExists(_checked_name(table)) and held:
+        spark.catalog.createTable(table, path=version_path(root, held[-1]), source="parquet", compression="snappy")
+    if overwrite or not spark.catalog.tableExists(table):
+        save_table(df, root, table, overwrite)
+    return spark.table(table)
+
+
+def register_deliveries(spark: SparkSession, table: str, folder: str) -> DataFrame:
+    """Register the deliveries in ``folder``, one sub-folder of Parquet files each, as one table.
+
+    Each delivery becomes a partition that points to its files (column ``delivery``), so
+    registering it again adds nothing, and only new deliveries' files are looked into.
+    Columns that these bring are added to the table, and are NULL in deliveries without
+    them, in whatever order they come.  A column that changes its type is an error.
+    """
+    known = spark.catalog.tableExists(_checked_name(table))
+    held = {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()} if known else set()
+    found = {name.removeprefix("delivery="): f"{folder.rstrip('/')}/{name}" for name in list_folders(spark, folder)}
+    new = {name: path for name, path in found.items() if name not in held}
+    for text in (*new, folder):
+        if not re.fullmatch(r"[\w.:/=-]+", text):
+            raise ValueError(f"not a plain name: {text!r}")
+    if new:
+        columns = spark.read.options(mergeSchema="true", recursiveFileLookup="true").parquet(*new.values()).schema.fields
+        types = {f.name: f.dataType for f in spark.table(table).schema} if known else {}
+        changed = [f.name for f in columns if types.get(f.name, f.dataType) != f.dataType]
+        if changed:
+            raise ValueError(f"columns of {table} with another type than before: {', '.join(changed)}")
+        added = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns if f.name not in types)
+        if not known:
+            spark.sql(f"CREATE TABLE {table} ({added}, delivery STRING) USING parquet PARTITIONED BY (delivery) LOCATION '{folder}'")
+        elif added:
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({added})")
+        places = " ".join(f"PARTITION (delivery = '{name}') LOCATION '{path}'" for name, path in new.items())
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {places}")
+    return spark.table(table)
+
+
 def declare_table(spark: SparkSession, table: str, root: str, schema: T.StructType) -> DataFrame:
     """Declare an empty typed, updatable table: an empty version under ``root``."""
     return save_table(spark.createDataFrame([], schema), root, table)

@@ -8,6 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from cohortkit.jobs import tables
 from cohortkit.operators.cohort import select_cohort
 from cohortkit.plans import tables as pt
 from cohortkit.plans.progression import progression_table
@@ -201,3 +202,65 @@ def test_curated_files_follow_size_not_tasks(spark, where):
     saved = pt.curate_claims(rows, where)
     assert rows_of(saved.collect()) == rows_of(rows.collect())
     assert len(saved.inputFiles()) == 5
+
+
+def counts(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
+@pytest.mark.parametrize("complete", [True, False])
+def test_stopped_database_job_goes_on(spark, data_root, where, monkeypatch, complete):
+    """The job is stopped once in each table, when its files are written completely or in part."""
+    odd, name = os.path.join(data_root, "odd"), _name("db")
+    claims, rx = src.medical_claims(spark, odd), src.pharmacy_claims(spark, odd)
+    save, stopped = tb.save_table, set()
+
+    def stopping(df, root, table=None, overwrite=False, partition_by=()):
+        if root in stopped:
+            return save(df, root, table, overwrite, partition_by)
+        stopped.add(root)
+        if complete:
+            save(df, root)
+        else:
+            df.limit(3).write.parquet(f"{root}/v00001/part")
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(tb, "save_table", stopping)
+    for _ in range(5):
+        with pytest.raises(KeyboardInterrupt):
+            pt.prepare_analysis_database(claims, rx, name, where)
+    found = pt.prepare_analysis_database(claims, rx, name, where)
+    monkeypatch.undo()
+    tables = ["cohort_lines", "first_diagnosis_records", "flagged_cohort", "flagged_pharmacy", "progression"]
+    assert sorted(r["table_name"] for r in found.collect()) == tables
+    assert counts(found) == counts(pt.prepare_analysis_database(claims, rx, _name("db"), where + "-whole"))
+    location = tb.table_location(spark, f"{name}.progression")
+    assert counts(pt.prepare_analysis_database(claims.limit(0), rx, name, where)) == counts(found)  # finished tables stay
+    assert tb.table_location(spark, f"{name}.progression") == location
+    assert counts(pt.prepare_analysis_database(claims.limit(0), rx, name, where, overwrite=True)) == [(t, 0, 0) for t in tables]
+
+
+def test_stopped_flag_job_goes_on(spark, data_root, where, monkeypatch):
+    odd, table = os.path.join(data_root, "odd"), _name()
+    monkeypatch.setattr(pt, "flag_service_year", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        tables.flag_service_year(spark, odd, where, table)
+    monkeypatch.undo()
+    want = rows_of(tables.flag_service_year(spark, odd).collect())
+    for _ in range(2):
+        assert rows_of(tables.flag_service_year(spark, odd, where, table).collect()) == want
+
+
+@pytest.mark.parametrize("order", [("old", "new", "newest"), ("newest", "new", "old")])
+def test_deliveries_widen_their_table(spark, where, order):
+    files = {"old": "1 as a", "new": "2 as a, 'x' as b", "newest": "3 as a, cast(1.5 as decimal(9,2)) as c, array('y') as d"}
+    table = _name()
+    for name in order:
+        spark.sql(f"select {files[name]}").write.parquet(f"{where}/{name}")
+        for _ in range(2):  # again: adds nothing
+            found = tb.register_deliveries(spark, table, where)
+    assert sorted(tuple(r) for r in found.selectExpr("a", "b", "cast(c as string)", "d", "delivery").collect()) == [
+        (1, None, None, None, "old"), (2, "x", None, None, "new"), (3, None, "1.50", ["y"], "newest")]
+    spark.sql("select 'text' as a").write.parquet(f"{where}/odd")
+    with pytest.raises(ValueError, match="another type"):
+        tb.register_deliveries(spark, table, where)
