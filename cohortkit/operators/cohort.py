@@ -77,15 +77,22 @@ def flag_first_date(
     name: str = "first_diagnosis",
     patient: str = PATIENT,
     date: str = SERVICE_DATE,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1 on lines dated on their patient's earliest date, else 0.
 
+    The earliest date is that of ``lines``, or of ``among`` if given.
+
     0 whenever the patient or the date is NULL.  The right side holds one row per
     patient, so the left join never multiplies lines; column order is preserved.
+
+    Undated lines match nothing.  They get a join key of their own each, as all undated
+    lines of a hot patient would otherwise meet in one task.
     """
-    marker = "__first_marker"
-    firsts = first_dates(lines, patient, date, name=date).withColumn(marker, F.lit(1))
-    joined = lines.join(firsts, [patient, date], "left")
+    marker, spread = "__first_marker", "__spread"
+    firsts = first_dates(among or lines, patient, date, name=date).withColumns({marker: F.lit(1), spread: F.lit(0).cast("long")})
+    alone = F.when(F.col(date).isNull(), F.xxhash64(*lines.columns)).otherwise(F.lit(0))
+    joined = lines.withColumn(spread, alone).join(firsts, [patient, date, spread], "left")
     return joined.select(*[F.col(c) for c in lines.columns], flag(F.col(marker) == 1).alias(name))
 
 

@@ -5,13 +5,14 @@ join on the patient id sends all of that token's lines to one task; adaptive ske
 splitting does not apply when the key list comes out of an aggregation (its partitioning
 already satisfies the join, so there is no bare shuffle stage to split).
 
-Here the hot keys are found first: keys holding more than ``hot_share`` of the rows,
-which by construction are at most ``1 / hot_share`` keys, so their list is small enough
-to broadcast.  Each hot key's lines are spread over ``ceil(rows / (hot_share * total))``
-salt buckets by a deterministic hash of the whole line (so a retried task sends every
-line to the same bucket again), and the key list is replicated once per bucket for hot
-keys only.  The join then runs on ``(key, salt)``: no bucket holds more than about
-``hot_share`` of all rows, and cold keys are joined exactly as before.
+Here the hot keys are found first: those with more rows than a task should hold.  Each hot
+key's lines are spread over buckets of at most about that many rows by a deterministic hash
+of the whole line (so a retried task sends every line to the same bucket again), and the
+key list is replicated once per bucket for hot keys only.  The join then runs on
+``(key, salt)``, and cold keys are joined exactly as before.
+
+The list of hot keys is broadcast.  It has ``MOST_KEYS`` entries at most: from 100 billion
+rows on, the bucket size grows with the data instead.
 """
 
 from __future__ import annotations
@@ -19,26 +20,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_SHARE = 0.001
+BUCKET_ROWS = 1_000_000     # rows of one key in a task
+MOST_KEYS = 100_000         # keys that can be hot
 
 
-def salt_buckets(rows_per_key: Column, total: Column, hot_share: float = HOT_SHARE) -> Column:
-    """Salt buckets of a key: ``ceil(rows / (hot_share * total))`` for a key holding more
-    than ``hot_share`` of all rows, else NULL (a cold key).  At most ``1 / hot_share``
-    keys can be hot."""
-    limit = total * F.lit(hot_share)
+def salt_buckets(rows_per_key: Column, total: Column, bucket_rows: int = BUCKET_ROWS) -> Column:
+    """Salt buckets of a key with more than ``bucket_rows`` of the ``total`` rows, else NULL
+    (a cold key)."""
+    limit = F.greatest(F.lit(bucket_rows), total / F.lit(MOST_KEYS))
     return F.when(rows_per_key > limit, F.ceil(rows_per_key / limit).cast("int"))
 
 
-def hot_keys(rows: DataFrame, key: str, hot_share: float = HOT_SHARE) -> DataFrame:
-    """Keys holding more than ``hot_share`` of all rows, with their salt bucket count.
+def hot_keys(rows: DataFrame, key: str, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Keys with more than ``bucket_rows`` rows, with their salt bucket count.
 
-    The per-key counts are partially aggregated before their shuffle; at most
-    ``1 / hot_share`` keys qualify, so the result is safe to broadcast.
-    """
+    The per-key counts are partially aggregated before their shuffle."""
     total = rows.select(F.count(F.lit(1))).scalar()
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.select(key, salt_buckets(F.col("_rows"), total, hot_share).alias("_buckets")).where(
+    return counts.select(key, salt_buckets(F.col("_rows"), total, bucket_rows).alias("_buckets")).where(
         F.col("_buckets").isNotNull()
     )
 
@@ -68,9 +67,9 @@ def semi_join_bucketed(rows: DataFrame, keyed: DataFrame, key: str) -> DataFrame
     return left.join(right, [key, "_salt"], "left_semi").select(*rows.columns)
 
 
-def keep_matching_spread(rows: DataFrame, keys: DataFrame, key: str, hot_share: float = HOT_SHARE) -> DataFrame:
+def keep_matching_spread(rows: DataFrame, keys: DataFrame, key: str, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """``rows`` whose ``key`` appears in ``keys`` (a left semi join), with the rows of hot
     keys spread over salt buckets."""
     key_list = keys.select(key).where(F.col(key).isNotNull()).distinct()
-    keyed = key_list.join(F.broadcast(hot_keys(rows, key, hot_share)), key, "left")
+    keyed = key_list.join(F.broadcast(hot_keys(rows, key, bucket_rows)), key, "left")
     return semi_join_bucketed(rows, keyed, key)

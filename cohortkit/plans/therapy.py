@@ -41,7 +41,7 @@ def flagged_pharmacy(
     """Pharmacy claims of cohort patients with ``first_diagnosis`` (on the patient's first
     fill date) and ``secondary_diagnosis`` (metastatic diagnosis on the claim) flags."""
     mine = keep_matching_spread(rx, distinct_patients(cohort_lines), PATIENT)
-    flagged = flag_first_date(mine, name="first_diagnosis", date=FILL_DATE)
+    flagged = flag_first_date(mine, name="first_diagnosis", date=FILL_DATE, among=rx)  # rx: not to join twice
     return flagged.withColumn("secondary_diagnosis", flag(F.col("diagnosis_code").isin(list(codes))))
 
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
+from cohortkit.operators import skew
 from cohortkit.operators.skew import hot_keys
 from cohortkit.session import RECOMMENDED_CONF, apply_recommended_conf, checkpoint_dir, run_dir
 
@@ -27,13 +29,13 @@ def test_recommended_conf_keeps_explicit_settings(spark):
         spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
 
 
-def test_hot_keys_are_bounded_by_the_share(spark):
+@pytest.mark.parametrize("size", [20_000, 80_000])
+def test_hot_keys_have_buckets_of_bounded_rows(spark, monkeypatch, size):
     # Keys follow a steep made-up distribution: key k holds about 1/(k+1) of the weight.
-    rows = spark.range(20000).select((F.floor(F.lit(1) / (F.rand(3) + F.lit(0.0005))) % 500).cast("string").alias("k"))
-    share = 0.02
-    hot = hot_keys(rows, "k", share).collect()
-    assert 0 < len(hot) <= 1 / share
-    counts = {r.k: r["count"] for r in rows.groupBy("k").count().collect()}
-    total = sum(counts.values())
-    assert {r.k for r in hot} == {k for k, n in counts.items() if n > share * total}
-    assert all(r._buckets == math.ceil(counts[r.k] / (share * total)) for r in hot)
+    rows = spark.range(size).select((F.floor(F.lit(1) / (F.rand(3) + F.lit(0.0005))) % 500).cast("string").alias("k"))
+    counts, limit = {r.k: r["count"] for r in rows.groupBy("k").count().collect()}, 400
+    hot = hot_keys(rows, "k", limit).collect()
+    assert {r.k for r in hot} == {k for k, n in counts.items() if n > limit}
+    assert all(counts[r.k] / r._buckets <= limit and r._buckets == math.ceil(counts[r.k] / limit) for r in hot)
+    monkeypatch.setattr(skew, "MOST_KEYS", 5)   # the list stays short however many keys are large
+    assert 0 < hot_keys(rows, "k", limit).count() <= 5
