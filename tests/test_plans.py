@@ -62,7 +62,7 @@ def test_undated_lines_of_a_hot_patient_are_spread(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         flagged = flag_first_date(claims)
-        sizes = [r[1] for r in flagged.groupBy(F.spark_partition_id()).agg(F.count("first_diagnosis")).collect()]
+        sizes = [r[1] for r in flagged.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("first_diagnosis")).collect()]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
