@@ -86,13 +86,13 @@ def flag_first_date(
     0 whenever the patient or the date is NULL.  The right side holds one row per
     patient, so the left join never multiplies lines; column order is preserved.
 
-    Undated lines match nothing.  They get a join key of their own each, as all undated
-    lines of a hot patient would otherwise meet in one task.
+    Undated lines match nothing.  Each gets a join key of its own instead of its patient, as
+    all undated lines of a hot patient would otherwise meet in one task.
     """
-    marker, spread = "__first_marker", "__spread"
-    firsts = first_dates(among or lines, patient, date, name=date).withColumns({marker: F.lit(1), spread: F.lit(0).cast("long")})
-    alone = F.when(F.col(date).isNull(), F.xxhash64(*lines.columns)).otherwise(F.lit(0))
-    joined = lines.withColumn(spread, alone).join(firsts, [patient, date, spread], "left")
+    marker, key = "__first_marker", "__patient"
+    firsts = first_dates(among or lines, patient, date, name=date).withColumnRenamed(patient, key).withColumn(marker, F.lit(1))
+    alone = F.when(F.col(date).isNull(), F.xxhash64(*lines.columns).cast("string")).otherwise(F.col(patient))
+    joined = lines.withColumn(key, alone).join(firsts, [key, date], "left")
     return joined.select(*[F.col(c) for c in lines.columns], flag(F.col(marker) == 1).alias(name))
 
 
