@@ -24,10 +24,7 @@ def tokenizer_file(name: str) -> str:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subword ids of all documents, and whether decoding them gives the text back."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    docs = _table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = docs.withColumn("ids", subwords.encode("text", model))
-    return encoded.select("doc_id", "ids", (subwords.decode("ids", model) == F.col("text")).alias("restored"))
+    return subwords.encode_documents(_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

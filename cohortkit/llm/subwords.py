@@ -14,18 +14,22 @@ piece fits.  Scoring this fit makes the Viterbi path equal to the model's encodi
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 SPACE = "▁"
 BASE = np.uint64(0x100000001B3)
 NEVER = np.iinfo(np.int64).max
 CACHE_BITS = 21           # remembered pairs of pieces
-MOST_WORDS = 1_000_000    # remembered words
+MOST_BYTES, ENTRY_BYTES = 256 << 20, 250  # remembered words, and what one takes besides its letters
+BATCH_BYTES = 1 << 20     # of texts that are encoded together
 BATCH_WORDS = 20_000      # words encoded together
 _models: dict[str, SubwordModel] = {}
 
@@ -50,6 +54,7 @@ class SubwordModel:
         for b, i in enumerate(self.byte_ids):
             self.bytes[i] = bytes([b])
         self.words: dict[str, bytes] = {}  # ids as little-endian 32-bit integers
+        self.size = 0
         breaks = "" if any("\n" in piece for piece in self.ids) else "\n"
         self.word = re.compile(f"{SPACE}*[^{SPACE}{breaks}]+|{SPACE}+|\n")
 
@@ -176,10 +181,10 @@ class SubwordModel:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         words = [self.word.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        if self.size > MOST_BYTES:
+            self.words, self.size = {}, 0
         new = set(chain.from_iterable(words)).difference(self.words)
-        if len(self.words) + len(new) > MOST_WORDS:
-            self.words.clear()
-            new = set(chain.from_iterable(words))
+        self.size += sum(map(len, new)) + ENTRY_BYTES * len(new)
         by_length: dict[int, list[str]] = {}
         for word in new:
             by_length.setdefault(len(word), []).append(word)
@@ -199,6 +204,38 @@ def load(path: str) -> SubwordModel:
     return _models[path]
 
 
+def encode_documents(docs: DataFrame, model: str) -> DataFrame:
+    """The piece ids of every document, as the BPE model in file ``model`` encodes its text.
+
+    Returns one row per row of ``docs``: ``doc_id``, ``ids`` and ``restored``, whether decoding
+    the ids gives the text back (not if it holds the character that marks spaces in pieces).
+    A NULL text counts as empty and has no ids.  Other columns are ignored.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = load(model)
+
+        def encoded(doc_ids: list, texts: list[str]) -> pa.RecordBatch:
+            ids = own.encode(texts)
+            ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+            lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids), pa.int32()))
+            restored = [own.decode(x) == text for x, text in zip(ids, texts)]
+            return pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), lists, pa.array(restored)], ["doc_id", "ids", "restored"])
+
+        for batch in batches:
+            doc_ids, texts, size = [], [], 0
+            for doc_id, text in zip(batch.column(0), batch.column(1)):
+                doc_ids.append(doc_id.as_py())
+                texts.append(text.as_py() or "")
+                size += len(texts[-1])
+                if size > BATCH_BYTES:
+                    yield encoded(doc_ids, texts)
+                    doc_ids, texts, size = [], [], 0
+            if texts:
+                yield encoded(doc_ids, texts)
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids array<int>, restored boolean")
+
+
 def encode(text: Column | str, model: str) -> Column:
     """The piece ids of a text, as the BPE model in file ``model`` encodes it.
 
