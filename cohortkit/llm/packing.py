@@ -9,19 +9,24 @@ gives each position its best one in constant time.
 
 from __future__ import annotations
 
+import json
 import os
 from collections import deque
 from collections.abc import Iterator
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SENTENCE_CUT, INNER_CUT = 2, 32     # costs of a cut, in tokens of padding
 STRIDE = 64                         # tokens between possible cuts where no sentence ends
 SEQUENCES_AT_ONCE = 64              # sequences' worth of tokens that are cut together
+MOST_BYTES, ENTRY_BYTES = 512 << 20, 350  # remembered words, and what one takes besides its letters
+AT_ONCE = 256                       # pieces of words that are encoded together
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _tokenizers: dict[str, WordIds] = {}
 
@@ -30,29 +35,75 @@ class WordIds:
     """Token ids of the words seen lately, as little-endian 32-bit integers.
 
     For tokenizers that never join text across a space or line break, so that a text's
-    ids are those of its words in turn.
+    ids are those of its words in turn.  If the tokenizer cuts words into pieces by a pattern
+    and marks the last token of a piece, new pieces are encoded many at a time, separated by
+    spaces, as most new words consist of known pieces.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks fill the cores
         from tokenizers import Tokenizer
 
-        self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.size = 0
         self.tokenizer = Tokenizer.from_file(path)
-        ends = [i for word, i in self.tokenizer.get_vocab().items() if word.removesuffix("</w>")[-1:] in (".", "!", "?")]
-        self.sentence_end = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.sentence_end[ends] = True
+        settings = json.loads(self.tokenizer.to_str())
+        mark = settings["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.sentence_end, self.piece_end = np.zeros((2, self.tokenizer.get_vocab_size()), bool)
+        self.sentence_end[[i for word, i in vocabulary.items() if word.removesuffix(mark or "")[-1:] in (".", "!", "?")]] = True
+        cutter = settings["pre_tokenizer"] or {}
+        cutter = next(iter(cutter.get("pretokenizers", [])), cutter)
+        self.cut = None
+        if mark and cutter.get("type") == "Split" and cutter["invert"] and "Regex" in cutter["pattern"]:
+            self.cut = regex.compile(cutter["pattern"]["Regex"]).findall
+            self.piece_end[[i for word, i in vocabulary.items() if word.endswith(mark)]] = True
+        # Sigma's lower case depends on what follows it.
+        self.special = [*(token["content"] for token in settings["added_tokens"]), "Σ"]
+        self.lower = '"Lowercase"' in json.dumps(settings["normalizer"])
+
+    def _plain(self, text: str) -> bool:
+        """Whether the tokenizer cuts a text where the pattern does, before it normalises it."""
+        return bool(self.cut) and (text.isascii() or len(text.lower()) == len(text) and is_normalized("NFC", text)) and not any(
+            token in text for token in self.special)
+
+    def _each(self, texts: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn_pieces(self, new: list[str]) -> None:
+        groups = [new[k : k + AT_ONCE] for k in range(0, len(new), AT_ONCE)]
+        for group, ids in zip(groups, self._each([" ".join(group) for group in groups])):
+            ends = (4 * np.flatnonzero(self.piece_end[np.frombuffer(ids, "<u4")]) + 4).tolist()
+            found = [ids[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(group) else self._each(group)
+            self.pieces.update(zip(group, found))
+
+    def _learn(self, new: list[str]) -> None:
+        plain = new if self._plain("\n".join(new)) else [word for word in new if self._plain(word)]
+        cased = str.lower if self.lower else str
+        cut = {word: self.cut(cased(word)) for word in plain if not word.isalpha()}
+        letters = [word for word in plain if word not in cut]
+        alike = list(map(cased, letters))
+        self._learn_pieces(list(set(alike).union(*cut.values()).difference(self.pieces)))
+        self.words.update(zip(letters, map(self.pieces.__getitem__, alike)))
+        for word, pieces in cut.items():
+            self.words[word] = b"".join(map(self.pieces.__getitem__, pieces))
+        if plain is not new:
+            other = list(set(new).difference(plain))
+            self.words.update(zip(other, self._each(other)))
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set(chain.from_iterable(words)).difference(self.known))
-        if len(self.known) + len(new) > 2_000_000:
-            self.known.clear()
-            new = list(set(chain.from_iterable(words)))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-        for own in words:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, own)), "<u4")
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        if self.size > MOST_BYTES:
+            self.words, self.pieces, self.size = {}, {}, 0
+        found = [list(map(self.words.get, own)) for own in split]
+        new = list({word for own, ids in zip(split, found) if None in ids for word, known in zip(own, ids) if known is None})
+        self.size += sum(map(len, new)) + ENTRY_BYTES * len(new)
+        self._learn(new)
+        for own, ids in zip(split, found):
+            if None in ids:
+                ids = [self.words[word] if known is None else known for word, known in zip(own, ids)]
+            yield np.frombuffer(b"".join(ids), "<u4")
 
 
 def best_cuts(positions: list[int], costs: list[int], length: int) -> list[int]:
