@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import os
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from unicodedata import is_normalized
 
@@ -26,13 +26,58 @@ SENTENCE_CUT, INNER_CUT = 2, 32     # costs of a cut, in tokens of padding
 STRIDE = 64                         # tokens between possible cuts where no sentence ends
 SEQUENCES_AT_ONCE = 64              # sequences' worth of tokens that are cut together
 MOST_BYTES, ENTRY_BYTES = 512 << 20, 350  # remembered words, and what one takes besides its letters
-AT_ONCE = 256                       # pieces of words that are encoded together
+BATCH_BYTES = 1 << 20               # of texts that are encoded together
+AT_ONCE = 100                       # pieces of words that are encoded together
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _tokenizers: dict[str, WordIds] = {}
 
 
+class _IdLists:
+    """Lists of ids, numbered in the order in which they are added."""
+
+    def __init__(self):
+        self.ids, self.ends, self.count = np.empty(1 << 16, np.uint32), np.zeros(1 << 16, np.int64), 0
+
+    def add(self, ids: np.ndarray, lengths: np.ndarray) -> None:
+        start, first = int(self.ends[self.count]), self.count + 1
+        while len(self.ids) < start + len(ids):
+            self.ids = np.append(self.ids, np.empty_like(self.ids))
+        while len(self.ends) < first + len(lengths):
+            self.ends = np.append(self.ends, np.empty_like(self.ends))
+        self.ids[start : start + len(ids)] = ids
+        self.ends[first : first + len(lengths)] = start + np.cumsum(lengths)
+        self.count += len(lengths)
+
+    def joined(self, numbers: np.ndarray, groups: np.ndarray | list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the numbered lists in turn, and how many of them each group of so many
+        lists has."""
+        starts = self.ends[numbers]
+        lengths = self.ends[numbers + 1] - starts
+        ends = np.append(0, np.cumsum(lengths))
+        return self.ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)], np.diff(ends[np.cumsum(np.append(0, groups).astype(np.int64))])
+
+
+class _Numbers(dict):
+    """Numbers of texts in the order in which they are first asked for, and the new texts."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, text: str) -> int:
+        self[text] = number = len(self)
+        self.new.append(text)
+        return number
+
+    def all(self, texts: Iterable[str]) -> np.ndarray:
+        return np.array(list(map(self.__getitem__, texts)), np.int64)
+
+    def take_new(self) -> list[str]:
+        new, self.new = self.new, []
+        return new
+
+
 class WordIds:
-    """Token ids of the words seen lately, as little-endian 32-bit integers.
+    """Token ids of texts by their words, which are remembered.
 
     For tokenizers that never join text across a space or line break, so that a text's
     ids are those of its words in turn.  If the tokenizer cuts words into pieces by a pattern
@@ -44,9 +89,6 @@ class WordIds:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks fill the cores
         from tokenizers import Tokenizer
 
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-        self.size = 0
         self.tokenizer = Tokenizer.from_file(path)
         settings = json.loads(self.tokenizer.to_str())
         mark = settings["model"].get("end_of_word_suffix")
@@ -61,49 +103,51 @@ class WordIds:
             self.piece_end[[i for word, i in vocabulary.items() if word.endswith(mark)]] = True
         # Sigma's lower case depends on what follows it.
         self.special = [*(token["content"] for token in settings["added_tokens"]), "Σ"]
-        self.lower = '"Lowercase"' in json.dumps(settings["normalizer"])
+        self.cased = str.lower if '"Lowercase"' in json.dumps(settings["normalizer"]) else str
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.pieces, self.word_ids, self.piece_ids, self.size = _Numbers(), _Numbers(), _IdLists(), _IdLists(), 0
 
     def _plain(self, text: str) -> bool:
         """Whether the tokenizer cuts a text where the pattern does, before it normalises it."""
         return bool(self.cut) and (text.isascii() or len(text.lower()) == len(text) and is_normalized("NFC", text)) and not any(
             token in text for token in self.special)
 
-    def _each(self, texts: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
     def _learn_pieces(self, new: list[str]) -> None:
         groups = [new[k : k + AT_ONCE] for k in range(0, len(new), AT_ONCE)]
-        for group, ids in zip(groups, self._each([" ".join(group) for group in groups])):
-            ends = (4 * np.flatnonzero(self.piece_end[np.frombuffer(ids, "<u4")]) + 4).tolist()
-            found = [ids[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(group) else self._each(group)
-            self.pieces.update(zip(group, found))
+        texts = [" ".join(group) for group in groups]
+        for group, text, found in zip(groups, texts, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, np.uint32)
+            ends = np.flatnonzero(self.piece_end[ids])
+            lengths = np.diff(ends, prepend=-1)
+            if len(ends) != len(group) or not self._plain(text):
+                each = [own.ids for own in self.tokenizer.encode_batch_fast(group, add_special_tokens=False)]
+                ids, lengths = np.array(list(chain.from_iterable(each)), np.uint32), np.array(list(map(len, each)))
+            self.piece_ids.add(ids, lengths)
 
     def _learn(self, new: list[str]) -> None:
-        plain = new if self._plain("\n".join(new)) else [word for word in new if self._plain(word)]
-        cased = str.lower if self.lower else str
-        cut = {word: self.cut(cased(word)) for word in plain if not word.isalpha()}
-        letters = [word for word in plain if word not in cut]
-        alike = list(map(cased, letters))
-        self._learn_pieces(list(set(alike).union(*cut.values()).difference(self.pieces)))
-        self.words.update(zip(letters, map(self.pieces.__getitem__, alike)))
-        for word, pieces in cut.items():
-            self.words[word] = b"".join(map(self.pieces.__getitem__, pieces))
-        if plain is not new:
-            other = list(set(new).difference(plain))
-            self.words.update(zip(other, self._each(other)))
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        text, lengths = "\n".join(new), np.array(list(map(len, new)), np.int64)
+        pieces = self.cut(self.cased(text)) if self._plain(text) else []
+        ends = np.cumsum(np.array(list(map(len, pieces)), np.int64))
+        if pieces and ends[-1] == lengths.sum():  # the pieces of all words, without gaps
+            counts = np.diff(np.searchsorted(ends, np.cumsum(lengths), "right"), prepend=0)
+        else:
+            each = [self.cut(self.cased(word)) if self._plain(word) else [word] for word in new]
+            pieces, counts = list(chain.from_iterable(each)), list(map(len, each))
+        numbers = self.pieces.all(pieces)
+        self._learn_pieces(self.pieces.take_new())
+        self.word_ids.add(*self.piece_ids.joined(numbers, counts))
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in turn, and how many each has."""
         if self.size > MOST_BYTES:
-            self.words, self.pieces, self.size = {}, {}, 0
-        found = [list(map(self.words.get, own)) for own in split]
-        new = list({word for own, ids in zip(split, found) if None in ids for word, known in zip(own, ids) if known is None})
+            self._forget()
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        numbers, new = self.words.all(chain.from_iterable(split)), self.words.take_new()
         self.size += sum(map(len, new)) + ENTRY_BYTES * len(new)
         self._learn(new)
-        for own, ids in zip(split, found):
-            if None in ids:
-                ids = [self.words[word] if known is None else known for word, known in zip(own, ids)]
-            yield np.frombuffer(b"".join(ids), "<u4")
+        return self.word_ids.joined(numbers, list(map(len, split)))
 
 
 def best_cuts(positions: list[int], costs: list[int], length: int) -> list[int]:
@@ -113,18 +157,19 @@ def best_cuts(positions: list[int], costs: list[int], length: int) -> list[int]:
     ``costs`` are those of a cut there.  What lies behind the last returned end is at most
     ``length`` long and left to the caller.
     """
-    total, before = [0] * len(positions), [0] * len(positions)
-    queue = deque([(0, 0)])  # starts within reach with their cost so far plus position, ascending
-    for i in range(1, len(positions)):
-        at = positions[i]
-        while positions[queue[0][1]] < at - length:
+    total, before = [0], [0]
+    queue = deque([(0, 0, 0)])  # starts within reach: cost so far plus position (ascending), start, number
+    for i, (at, cut) in enumerate(zip(positions[1:], costs[1:]), 1):
+        first = at - length
+        while queue[0][1] < first:
             queue.popleft()
-        best, before[i] = queue[0]
-        total[i] = cost = best + length - at + costs[i]
-        cost += at
+        best, _, start = queue[0]
+        before.append(start)
+        total.append(best - first + cut)
+        cost = best + length + cut
         while queue and queue[-1][0] >= cost:
             queue.pop()
-        queue.append((cost, i))
+        queue.append((cost, at, i))
     end = positions[-1]
     reach = [i for i in range(np.searchsorted(positions, end - length), len(positions)) if positions[i] < end]
     i = min(reach, key=total.__getitem__)
@@ -145,17 +190,20 @@ class _Stream:
         self.cuts: list[tuple[np.ndarray, np.ndarray]] = []
         self.size = 0
 
-    def add(self, doc_id, ids: np.ndarray, ends: np.ndarray) -> None:
-        """``ends``: whether a sentence ends with each id."""
-        after = np.flatnonzero(ends[:-1]) + 1
-        edges = np.concatenate(([0], after, [len(ids)]))
-        long = np.flatnonzero(np.diff(edges) > STRIDE)
-        inner = np.concatenate([np.empty(0, np.int64), *(np.arange(edges[k] + STRIDE, edges[k + 1], STRIDE) for k in long)])
-        at = np.concatenate((after, inner, [len(ids)]))
-        cost = np.repeat([SENTENCE_CUT, INNER_CUT, 0], [len(after), len(inner), 1])
+    def add(self, doc_ids: list, ids: np.ndarray, lengths: np.ndarray, sentence_end: np.ndarray) -> None:
+        """Add documents of so many ids each, the last one of each its end;
+        ``sentence_end``: whether a sentence ends with each id."""
+        doc_ends = np.cumsum(lengths)
+        after = np.flatnonzero(sentence_end) + 1
+        at = np.sort(np.concatenate((after, doc_ends)))
+        starts = np.append(0, at[:-1])
+        more = np.maximum(at - starts - 1, 0) // STRIDE     # cuts where no sentence ends for long
+        inner = np.repeat(starts, more) + STRIDE * (np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more) + 1)
+        at = np.concatenate((after, inner, doc_ends))
+        cost = np.repeat([SENTENCE_CUT, INNER_CUT, 0], [len(after), len(inner), len(doc_ends)])
         order = np.argsort(at, kind="stable")
-        self.docs.append((doc_id, 0, len(ids)))
-        self.parts.append(ids)
+        self.docs += [(doc_id, 0, size) for doc_id, size in zip(doc_ids, lengths.tolist())]
+        self.parts += np.split(ids, doc_ends[:-1])
         self.cuts.append((at[order] + self.size, cost[order]))
         self.size += len(ids)
 
@@ -217,11 +265,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 4096, end_id:
         words = _tokenizers[tokenizer]
         stream = _Stream(length, TaskContext.get().partitionId() << 40)
         for batch in batches:
-            for k in range(0, batch.num_rows, 64):
-                part = batch.slice(k, 64)
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                for doc_id, ids in zip(part.column(0).to_pylist(), words.encode(texts)):
-                    stream.add(doc_id, np.append(ids, np.uint32(end_id)), np.append(words.sentence_end[ids], False))
+            doc_ids, texts, size = [], [], 0
+            for row, (doc_id, text) in enumerate(zip(batch.column(0), batch.column(1)), 1):
+                doc_ids.append(doc_id.as_py())
+                texts.append(text.as_py() or "")
+                size += len(texts[-1])
+                if size > BATCH_BYTES or row == batch.num_rows:
+                    ids, lengths = words.encode(texts)
+                    ends = np.cumsum(lengths)
+                    stream.add(doc_ids, np.insert(ids, ends, end_id), lengths + 1, np.insert(words.sentence_end[ids], ends, False))
+                    doc_ids, texts, size = [], [], 0
                     if stream.size > SEQUENCES_AT_ONCE * length:
                         yield stream.pack(last=False)
         if stream.size:
