@@ -35,6 +35,7 @@ MISSED = 1e-6                 # chance that a pair at the threshold shares no ba
 GROUPS = 256                  # coordinates of a count vector
 LEAF = 32                     # points in a leaf of the tree
 BLOCK_ROWS = 512              # documents that are compared together, or with as many others
+MOST_SENT = 2_000_000         # candidates whose ids are sent to all tasks; more are joined by a shuffle
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -201,6 +202,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     shared = shared.groupBy("size", "hub", "nodes").agg(F.min("cell").alias("cell")).drop("nodes")  # equal cells once
     members = settle(cells.join(shared, "cell"), "overlap-members")
 
+    # Only candidates' texts are looked at again.  Reading them out once spares the others a shuffle.
+    nodes = members.select("node").distinct()
+    few = nodes.count() <= MOST_SENT
+    candidates = settle(texts.withColumnRenamed("doc_id", "node").join(F.broadcast(nodes) if few else nodes, "node"), "overlap-texts")
+
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         sets = [shingles(t, n) for t in block["text"]]
         full = [k for k, grams in enumerate(sets) if len(grams)]
@@ -209,7 +215,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         return pd.DataFrame({"a": nodes, "b": nodes[roots]})
 
     def linked(blocks: DataFrame) -> DataFrame:
-        return blocks.join(texts.withColumnRenamed("doc_id", "node"), "node").groupBy("cell", "left", "right").applyInPandas(
+        return blocks.join(candidates, "node").groupBy("cell", "left", "right").applyInPandas(
             compare, "a long, b long").where("a <> b")
 
     first = settle(home_blocks(members, BLOCK_ROWS), "overlap-blocks")
