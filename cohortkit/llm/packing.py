@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import json
 import os
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, count, islice
 from unicodedata import is_normalized
 
 import numpy as np
@@ -57,23 +57,17 @@ class _IdLists:
         return self.ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)], np.diff(ends[np.cumsum(np.append(0, groups).astype(np.int64))])
 
 
-class _Numbers(dict):
-    """Numbers of texts in the order in which they are first asked for, and the new texts."""
+class _Numbers(defaultdict):
+    """Numbers of texts in the order in which they are first asked for."""
 
     def __init__(self):
-        self.new: list[str] = []
+        super().__init__(count().__next__)
 
-    def __missing__(self, text: str) -> int:
-        self[text] = number = len(self)
-        self.new.append(text)
-        return number
-
-    def all(self, texts: Iterable[str]) -> np.ndarray:
-        return np.array(list(map(self.__getitem__, texts)), np.int64)
-
-    def take_new(self) -> list[str]:
-        new, self.new = self.new, []
-        return new
+    def of(self, texts: Iterable[str]) -> tuple[np.ndarray, list[str]]:
+        """The number of each text, and the new ones among them."""
+        known = len(self)
+        numbers = np.array(list(map(self.__getitem__, texts)), np.int64)
+        return numbers, list(islice(reversed(self), len(self) - known))[::-1]
 
 
 class WordIds:
@@ -135,8 +129,8 @@ class WordIds:
         else:
             each = [self.cut(self.cased(word)) if self._plain(word) else [word] for word in new]
             pieces, counts = list(chain.from_iterable(each)), list(map(len, each))
-        numbers = self.pieces.all(pieces)
-        self._learn_pieces(self.pieces.take_new())
+        numbers, new = self.pieces.of(pieces)
+        self._learn_pieces(new)
         self.word_ids.add(*self.piece_ids.joined(numbers, counts))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -144,7 +138,7 @@ class WordIds:
         if self.size > MOST_BYTES:
             self._forget()
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        numbers, new = self.words.all(chain.from_iterable(split)), self.words.take_new()
+        numbers, new = self.words.of(chain.from_iterable(split))
         self.size += sum(map(len, new)) + ENTRY_BYTES * len(new)
         self._learn(new)
         return self.word_ids.joined(numbers, list(map(len, split)))
