@@ -6,12 +6,12 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.operators.cohort import PATIENT, SERVICE_DATE, first_dates, is_metastatic, patient_summary
 from cohortkit.operators.ranking import rank_in_groups
-from cohortkit.operators.spans import days_covered
+from cohortkit.operators.spans import disjoint_spans
 from cohortkit.plans.sql_common import COHORT_CTE, FIRST_CTE, MET_CTE, with_ctes
 
 YEARS = (2014, 2023)               # that deliveries cover
@@ -42,11 +42,12 @@ def age_sex_adjusted_incidence(cohort_lines: DataFrame, demographics: DataFrame,
     people = known_people(demographics)
     last = F.make_date(F.lit(YEARS[1]), F.lit(12), F.lit(31))
     held = enrollment.select(PATIENT, F.col("enrolled_from").alias("start"), F.coalesce("enrolled_to", last).alias("last")).where("start <= last")
-    first_year, last_year = F.greatest(F.year("start"), F.lit(YEARS[0])), F.least(F.year("last"), F.lit(YEARS[1]))
-    by_year = held.where(first_year <= last_year).withColumn("year", F.explode(F.sequence(first_year, last_year)))
-    spans = by_year.select(PATIENT, "year", F.greatest("start", F.make_date("year", F.lit(1), F.lit(1))).alias("start"),
-                           F.date_add(F.least("last", F.make_date("year", F.lit(12), F.lit(31))), 1).alias("end"))
-    days = days_covered(spans, [PATIENT, "year"], "start", "end", "days").join(people, PATIENT).withColumns(
+    own = disjoint_spans(held.withColumn("end", F.date_add("last", 1)), [PATIENT], "start", "end").join(people, PATIENT)
+    every = range(YEARS[0], YEARS[1] + 1)
+    within = "sum(greatest(0, datediff(least(end, date'{}-01-01'), greatest(start, date'{}-01-01'))))"
+    # One row per sex and birth year, with the days of each year.
+    born = own.groupBy("sex", "birth_year").agg(F.expr(f"array({', '.join(within.format(year + 1, year) for year in every)})").alias("own"))
+    days = born.select("sex", "birth_year", F.posexplode("own").alias("year", "days")).withColumn("year", F.col("year") + YEARS[0]).withColumns(
         {"ages": _age_group(F.col("year")), "new": F.lit(0)})
 
     firsts = first_dates(cohort_lines)
@@ -57,9 +58,9 @@ def age_sex_adjusted_incidence(cohort_lines: DataFrame, demographics: DataFrame,
     kept = ["year", "sex", "ages", "days", "new"]
     groups = days.select(kept).unionByName(new.select(kept)).where("ages is not null").groupBy("year", "sex", "ages").agg(
         F.sum("days").alias("days"), F.sum("new").alias("new")).where("days > 0")
-    weights = groups.groupBy("sex", "ages").agg(F.sum("days").alias("weight"))
+    weight = F.sum("days").over(Window.partitionBy("sex", "ages"))  # a hundred rows in all
     rate = lambda new, days: 100000 * new / (days / F.lit(365.25))
-    return groups.join(weights, ["sex", "ages"]).groupBy("year").agg(
+    return groups.withColumn("weight", weight).groupBy("year").agg(
         F.sum("new").alias("new_patients"), (F.sum("days") / F.lit(365.25)).alias("person_years"),
         rate(F.sum("new"), F.sum("days")).alias("crude_rate"),
         (F.sum(F.col("weight") * rate(F.col("new"), F.col("days"))) / F.sum("weight")).alias("adjusted_rate"))
