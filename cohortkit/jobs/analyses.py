@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit.functions.codes import COHORT_EARLY, PHARMACY_NDC
 from cohortkit.operators.cohort import first_date_lines, flagged_cohort, patient_summary, select_cohort
 from cohortkit.operators.therapy import therapy_fills
-from cohortkit.plans import charges, cohorts, estimates, follow_up, population, progression, quality, regimens, reports, review_lists, therapy
+from cohortkit.plans import (
+    charges, cohorts, completion, estimates, follow_up, hazards, paths, population, progression, quality, regimens, reports, review_lists,
+    standard, therapy,
+)
 from cohortkit.sources import claims as src
 
 
@@ -329,6 +332,11 @@ def review_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.review_list_audit(src.patient_list(spark, data_dir), src.medical_claims(spark, data_dir))
 
 
+def match_drug_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submitted drug codes matched to the directory in any form, and the lines this names."""
+    return standard.match_drug_codes(src.pharmacy_claims(spark, data_dir), src.medical_claims(spark, data_dir), src.ndc_directory(spark, data_dir))
+
+
 # Estimates ------------------------------------------------------------------------
 
 
@@ -348,6 +356,11 @@ def approx_progression_gap_quantiles(spark: SparkSession, data_dir: str) -> Data
     return estimates.approx_progression_gap_quantiles(_intervals(spark, data_dir))
 
 
+def estimated_final_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort claims per service month as known at the end of 2020, as expected and as delivered."""
+    return completion.estimated_final_claims(_cohort(spark, data_dir))
+
+
 # Follow-up ------------------------------------------------------------------------
 
 
@@ -391,6 +404,11 @@ def charges_around_metastasis(spark: SparkSession, data_dir: str) -> DataFrame:
     return charges.charges_around_metastasis(src.medical_claims(spark, data_dir), _cohort(spark, data_dir))
 
 
+def frequent_paths_to_metastasis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of procedures that many patients go through in the year before metastatic onset."""
+    return paths.frequent_paths(src.medical_claims(spark, data_dir), _cohort(spark, data_dir))
+
+
 # Population -----------------------------------------------------------------------
 
 
@@ -405,6 +423,11 @@ def progression_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return population.progression_risk_factors(_cohort(spark, data_dir), src.patient_demographics(spark, data_dir))
 
 
+def therapy_switch_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon patients switch away from each first therapy, allowing for age and sex."""
+    return hazards.therapy_switch_hazards(_fills(spark, data_dir), src.patient_demographics(spark, data_dir))
+
+
 def matched_comparison_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metastatic patients, each with a non-metastatic one of equal sex, age and start."""
     return population.matched_comparison_patients(_cohort(spark, data_dir), src.patient_demographics(spark, data_dir))

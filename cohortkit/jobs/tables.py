@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit.operators.cohort import first_date_lines, select_cohort
 from cohortkit.plans import tables as pt
 from cohortkit.plans.progression import progression_table
+from cohortkit.plans.release import study_extract
+from cohortkit.plans.standard import standardize_claims
 from cohortkit.session import run_dir
 from cohortkit.sources import claims as src
 from cohortkit.sources import tables as tb
@@ -52,6 +54,14 @@ def curate_medical_claims(spark: SparkSession, data_dir: str, root: str | None =
     return pt.curate_claims(src.medical_claims(spark, data_dir), root or run_dir(spark, "curated_medical_claims"), overwrite=overwrite)
 
 
+def standardize_medical_claims(
+    spark: SparkSession, data_dir: str, root: str | None = None, table: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """Save the medical claims in one form: current versions, plain codes, charges as numbers."""
+    root, table = _place(spark, "standard_medical_claims", root, table)
+    return tb.save_table(standardize_claims(src.medical_claims(spark, data_dir)), root, table, overwrite)
+
+
 def build_cohort_table(
     spark: SparkSession, data_dir: str, root: str | None = None, table: str | None = None, overwrite: bool = False
 ) -> DataFrame:
@@ -108,6 +118,14 @@ def export_cohort_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return pt.export_cohort_snapshot(spark, path)
 
 
+def deidentified_study_extract(
+    spark: SparkSession, data_dir: str, root: str | None = None, overwrite: bool = False, key: bytes | None = None
+) -> DataFrame:
+    """Write the cohort's claim lines as Parquet files for people who mustn't know the patients."""
+    extract = study_extract(_cohort(spark, data_dir), src.patient_demographics(spark, data_dir), key)
+    return tb.save_table(extract, root or run_dir(spark, "study_extract"), overwrite=overwrite)
+
+
 def flag_service_year(
     spark: SparkSession, data_dir: str, root: str | None = None, table: str | None = None, overwrite: bool = False
 ) -> DataFrame:

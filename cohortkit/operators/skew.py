@@ -49,6 +49,12 @@ def semi_join_bucketed(rows: DataFrame, keyed: DataFrame, key: str) -> DataFrame
     Only hot keys carry buckets, so the broadcast list of them is bounded by the
     hot-key rule.  Columns and multiplicities of ``rows`` are unchanged.
     """
+    left, right = _salted(rows, keyed, key)
+    return left.join(right, [key, "_salt"], "left_semi").select(*rows.columns)
+
+
+def _salted(rows: DataFrame, keyed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt``: one bucket for each row, and every bucket for each key."""
     hot = F.broadcast(keyed.where(F.col("_buckets").isNotNull()).select(key, "_buckets"))
     marked = rows.join(hot, key, "left")
     salt = F.when(
@@ -57,14 +63,22 @@ def semi_join_bucketed(rows: DataFrame, keyed: DataFrame, key: str) -> DataFrame
     ).otherwise(F.lit(0)).cast("int")
     left = marked.withColumn("_salt", salt).drop("_buckets")
     right = keyed.select(
-        key,
+        *(c for c in keyed.columns if c != "_buckets"),
         F.explode(
             F.when(F.col("_buckets").isNotNull(), F.sequence(F.lit(0), F.col("_buckets") - 1)).otherwise(
                 F.array(F.lit(0))
             )
         ).alias("_salt"),
     )
-    return left.join(right, [key, "_salt"], "left_semi").select(*rows.columns)
+    return left, right
+
+
+def join_spread(rows: DataFrame, per_key: DataFrame, key: str, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """``rows`` with the columns of ``per_key`` (one row per non-NULL key), an inner join in
+    which the rows of hot keys are spread over salt buckets."""
+    keyed = per_key.join(F.broadcast(hot_keys(rows, key, bucket_rows)), key, "left")
+    left, right = _salted(rows, keyed, key)
+    return left.join(right, [key, "_salt"]).select(*rows.columns, *(c for c in per_key.columns if c != key))
 
 
 def keep_matching_spread(rows: DataFrame, keys: DataFrame, key: str, bucket_rows: int = BUCKET_ROWS) -> DataFrame:

@@ -11,11 +11,11 @@ import os
 import pytest
 
 from cohortkit.jobs import analyses, tables
-from cohortkit.plans import charges, cohorts, follow_up, population, progression, quality, reports, review_lists, therapy
+from cohortkit.plans import charges, cohorts, completion, follow_up, population, progression, quality, reports, review_lists, standard, therapy
 from cohortkit.plans import tables as saved
 from tests.oracle import compare, duck
 
-PLAN_MODULES = (cohorts, reports, progression, therapy, follow_up, quality, saved, population, review_lists, charges)
+PLAN_MODULES = (cohorts, reports, progression, therapy, follow_up, quality, saved, population, review_lists, charges, standard, completion)
 SQL_ALIASES = {"pharmacy_claims_by_ndc": therapy.PHARMACY_CLAIMS_BY_NDC_SQL}
 
 
