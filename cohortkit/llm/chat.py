@@ -25,6 +25,7 @@ MARKS = {
 OTHER = ("[ROLE] ", " [TEXT] ", " [/ROLE]")
 _CONTROL = "|".join(sorted({re.escape(m.strip()) for pair in (*MARKS.values(), OTHER) for m in pair}, key=len, reverse=True))
 _TOKEN = re.compile(rf"\\(?:\\|{_CONTROL})| ?(?:{_CONTROL}) ?")
+_ESCAPED = re.compile(rf"\\(\\|{_CONTROL})")
 _SPECIAL = re.compile(rf"\\|{_CONTROL}")
 FORMATTED = "conv_id long, turn long, role string, formatted string, text_start long, text_end long, loss boolean"
 
@@ -61,6 +62,11 @@ def parse(formatted: str) -> list[tuple[str, str]]:
     return turns
 
 
+def unescape(content: str) -> str:
+    """A turn's text as it was before marks in it were escaped."""
+    return _ESCAPED.sub(r"\1", content)
+
+
 def render(role: str, text: str) -> tuple[str, int, int]:
     """One turn as text, and where in it the turn's own text starts and ends."""
     escaped = _SPECIAL.sub(r"\\\g<0>", role) if role not in MARKS else role
@@ -101,15 +107,15 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """What a reader of the formatted conversations finds, one row per conversation.
 
     Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (over role, line break, text, line
-    break of each turn), ``loss_chars`` and ``loss_sha256`` (over the unescaped text to learn
-    from) and ``formatted_chars``.  Turns with equal ``turn`` come in the order of role and
+    break of each turn), ``loss_chars`` and ``loss_sha256`` (over what lies between
+    ``text_start`` and ``text_end`` of the turns to learn from, unescaped) and ``formatted_chars``.  Turns with equal ``turn`` come in the order of role and
     text.  Turns stream past in order, so a conversation of any length takes little memory;
     a digest of one conversation is sequential and stays in one task.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done, now, seen = [], None, False
         for batch in batches:
-            for conv_id, text, loss in zip(*(batch.column(k).to_pylist() for k in range(3))):
+            for conv_id, text, loss, start, end in zip(*(batch.column(k).to_pylist() for k in range(5))):
                 if not seen or conv_id != now[0]:
                     if seen:
                         done.append(now)
@@ -117,9 +123,10 @@ def read_back(formatted: DataFrame) -> DataFrame:
                 for role, content in parse(text):
                     now[1] += 1
                     now[2].update(f"{role}\n{content}\n".encode())
-                    if loss:
-                        now[3] += len(content)
-                        now[4].update(content.encode())
+                if loss:
+                    learnt = unescape(text[start:end])
+                    now[3] += len(learnt)
+                    now[4].update(learnt.encode())
                 now[5] += len(text)
             if len(done) > 1000:
                 yield result(done)
@@ -133,5 +140,5 @@ def read_back(formatted: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array([v[k] for v in values], kind) for k, kind in enumerate(kinds)], names)
 
     return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "formatted").select(
-        "conv_id", "formatted", "loss").mapInArrow(
+        "conv_id", "formatted", "loss", "text_start", "text_end").mapInArrow(
         run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")

@@ -15,6 +15,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.llm.storage import free_name
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -122,16 +124,17 @@ def _spans(text: Column, rule: Rule, kind: int) -> Column:
     return F.aggregate(rows, start, step, lambda state: state["spans"])
 
 
-def _with_kinds(docs: DataFrame, rules: tuple[Rule, ...]) -> tuple[DataFrame, dict[str, Column]]:
-    """``docs`` with a column ``_kinds``, and for each rule the condition to search a row."""
+def _with_kinds(docs: DataFrame, rules: tuple[Rule, ...]) -> tuple[DataFrame, str, dict[str, Column]]:
+    """``docs`` with a column of kinds, its name, and for each rule the condition to search a row."""
+    own_id, own_kinds = free_name(docs, "_id"), free_name(docs, "_kinds")
     queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
     search = {r.kind: F.lit(True) for r in rules}
     if not queries:
-        return docs.withColumn("_kinds", F.array().cast("array<string>")), search
+        return docs.withColumn(own_kinds, F.array().cast("array<string>")), own_kinds, search
     trigrams = sorted({t for q in queries.values() for part in q for every in part for t in every})
-    found = candidates(trigram_postings(docs, trigrams), queries).select(F.col("doc_id").alias("_id"), F.col("kinds").alias("_kinds"))
-    search |= {kind: F.coalesce(F.array_contains("_kinds", kind), F.lit(False)) for kind in queries}
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left").drop("_id"), search
+    found = candidates(trigram_postings(docs, trigrams), queries).select(F.col("doc_id").alias(own_id), F.col("kinds").alias(own_kinds))
+    search |= {kind: F.coalesce(F.array_contains(own_kinds, kind), F.lit(False)) for kind in queries}
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col(own_id)), "left").drop(own_id), own_kinds, search
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -141,11 +144,11 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     ``rules``.  Every row stays, repeated ones too; a NULL or empty text has no secrets.
     A column named ``secrets`` is replaced.
     """
-    held, search = _with_kinds(docs, rules)
+    held, kinds, search = _with_kinds(docs, rules)
     text, none = F.coalesce("text", F.lit("")), F.array().cast(SPAN)
     spans = [F.when(search[r.kind] & F.regexp_like(text, F.lit(r.pattern)), _spans(text, r, k)).otherwise(none)
              for k, r in enumerate(rules)]
-    return held.withColumn("secrets", F.array_sort(F.flatten(F.array(*spans)))).drop("_kinds")
+    return held.withColumn("secrets", F.array_sort(F.flatten(F.array(*spans)))).drop(kinds)
 
 
 def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str = "[REDACTED]") -> DataFrame:
@@ -154,7 +157,7 @@ def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str =
     Names in front of a secret (``password=``) stay, as do all rows, texts without
     secrets, NULL texts and the other columns.
     """
-    held, search = _with_kinds(docs, rules)
+    held, kinds, search = _with_kinds(docs, rules)
     for rule in rules:
         found, secret, between = _matches(F.col("text"), rule)
         hidden = F.zip_with(found, secret, lambda m, s: F.when(
@@ -162,4 +165,4 @@ def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str =
         clean = F.array_join(F.zip_with(between, hidden, lambda gap, m: F.concat(gap, F.coalesce(m, F.lit("")))), "")
         held = held.withColumn("text", F.when(search[rule.kind] & F.regexp_like("text", F.lit(rule.pattern)), clean)
                                .otherwise(F.col("text")))
-    return held.drop("_kinds")
+    return held.drop(kinds)

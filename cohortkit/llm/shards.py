@@ -14,6 +14,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.llm.storage import free_name
+
 GROUP_BITS = 16
 ROWS_PER_CELL = 100_000    # rows that are numbered together
 
@@ -64,20 +66,21 @@ def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
     repeated ones too; columns of these names are replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
+    group, cell, before_cell, inside_cell = (free_name(docs, name) for name in ("_group", "_cell", "_before", "_inside"))
     sized = docs.withColumns({"size": F.octet_length(text).cast("long") + 8,
-                              "_group": F.shiftrightunsigned(F.xxhash64(text), 64 - GROUP_BITS)})
+                              group: F.shiftrightunsigned(F.xxhash64(text), 64 - GROUP_BITS)})
     sizes, rows = [0] * (1 << GROUP_BITS), 0
-    for group, size, count in sized.groupBy("_group").agg(F.sum("size"), F.count("*")).collect():
-        sizes[group], rows = size, rows + count
-    shard = sum((F.when(F.col("_group") >= cut, 1).otherwise(0) for cut in cut_groups(sizes, shards)), F.lit(0))
+    for k, size, count in sized.groupBy(group).agg(F.sum("size"), F.count("*")).collect():
+        sizes[k], rows = size, rows + count
+    shard = sum((F.when(F.col(group) >= cut, 1).otherwise(0) for cut in cut_groups(sizes, shards)), F.lit(0))
 
     # Rows are numbered within cells of a shard and moved up by the rows of earlier cells.
     cells = max(1, rows // shards // ROWS_PER_CELL)
-    placed = sized.withColumn("shard", shard).withColumn("_cell", F.expr(f"cast(pmod(xxhash64(doc_id, size), {cells}) as int)"))
-    counts = placed.groupBy("shard", "_cell").agg(F.count("*").alias("n"))
-    before = counts.select("shard", "_cell", (F.sum("n").over(Window.partitionBy("shard").orderBy("_cell")) - F.col("n"))
-                           .alias("_before"))
-    inside = F.row_number().over(Window.partitionBy("shard", "_cell").orderBy("doc_id", "size")) - 1
-    return placed.withColumn("_inside", inside).join(before, ["shard", "_cell"]).withColumn(
-        "slot", F.col("_before") + F.col("_inside")).select(
+    placed = sized.withColumn("shard", shard).withColumn(cell, F.expr(f"cast(pmod(xxhash64(doc_id, size), {cells}) as int)"))
+    counts = placed.groupBy("shard", cell).agg(F.count("*").alias("n"))
+    before = counts.select("shard", cell, (F.sum("n").over(Window.partitionBy("shard").orderBy(cell)) - F.col("n"))
+                           .alias(before_cell))
+    inside = F.row_number().over(Window.partitionBy("shard", cell).orderBy("doc_id", "size")) - 1
+    return placed.withColumn(inside_cell, inside).join(before, ["shard", cell]).withColumn(
+        "slot", F.col(before_cell) + F.col(inside_cell)).select(
         *(c for c in docs.columns if c not in ("size", "shard", "slot")), "size", "shard", "slot")
