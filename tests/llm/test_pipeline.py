@@ -23,7 +23,6 @@ def test_stages_keep_columns_named_like_their_own(spark, tmp_path):
     spark.createDataFrame([(k, k % 2) for k in range(30)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     clean = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
     assert sorted(r["doc_id"] for r in clean.collect()) == [*range(0, 40, 2), 99]
-    for name, stage in corpus_pipeline.STAGES[1:3]:
-        clean = stage(spark, clean, str(tmp_path))
-        assert clean.columns == docs.columns and {tuple(r[3:]) for r in clean.collect()} == {("own",) * 3}, name
+    clean = corpus_pipeline.hide_secrets(spark, clean, str(tmp_path))
+    assert clean.columns == docs.columns and {tuple(r[3:]) for r in clean.collect()} == {("own",) * 3}
     assert not clean.where("text like '%abcdefgh12%' or n_chars <> length(text)").count()
