@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortkit.operators.sieve import may_repeat, split
+
 
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One row per distinct row, NULL equal to NULL, arrays compared element by element."""
@@ -19,11 +21,12 @@ def latest_versions(
     """One row per ``key``: the row that is greatest by ``order`` (then by all other
     columns, so exact repeats collapse and the choice never depends on input order).
 
-    A single ``groupBy`` on the key with ``max`` over a struct: partial aggregation keeps
-    only the best row per key and partition before the shuffle, so repeated keys do not
-    pile up in one task.
+    Rows alone with their key stay where they are.  The others go through a ``groupBy`` on
+    the key with ``max`` over a struct: partial aggregation keeps only the best row per key
+    and partition before the shuffle, so repeated keys do not pile up in one task.
     """
+    repeated, alone = split(may_repeat(df, key))
     rest = [c for c in df.columns if c not in key and c not in order]
     ranked = F.struct(*[F.col(c) for c in [*order, *rest]])
-    best = df.groupBy(*key).agg(F.max(ranked).alias("_best"))
-    return best.select(*[F.col(c) if c in key else F.col(f"_best.{c}").alias(c) for c in df.columns])
+    best = repeated.groupBy(*key).agg(F.max(ranked).alias("_best"))
+    return alone.unionAll(best.select(*[F.col(c) if c in key else F.col(f"_best.{c}").alias(c) for c in df.columns]))
