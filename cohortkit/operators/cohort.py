@@ -18,6 +18,7 @@ from cohortkit.functions.codes import COHORT, METASTATIC, in_codes
 from cohortkit.functions.dates import completed_months
 from cohortkit.functions.flags import flag
 from cohortkit.operators.joins import keep_matching
+from cohortkit.operators.sieve import may_match, split
 
 PATIENT = "patient_id"
 SERVICE_DATE = "service_from_date"
@@ -96,6 +97,29 @@ def flag_first_date(
     return joined.select(*[F.col(c) for c in lines.columns], flag(F.col(marker) == 1).alias(name))
 
 
+def near_first_date(
+    lines: DataFrame, patient: str = PATIENT, date: str = SERVICE_DATE, among: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """``lines`` in two parts, told apart without moving them: all that are dated on their
+    patient's earliest date, with a few others, and the rest.
+
+    The earliest date is that of ``lines``, or of ``among`` if given.
+    """
+    return split(may_match(lines, first_dates(among or lines, patient, date, name=date), [patient, date]))
+
+
+def flag_first_date_in_place(
+    lines: DataFrame,
+    name: str = "first_diagnosis",
+    patient: str = PATIENT,
+    date: str = SERVICE_DATE,
+    among: DataFrame | None = None,
+) -> DataFrame:
+    """``flag_first_date`` for wide lines: only those that may be flagged are shuffled."""
+    near, rest = near_first_date(lines, patient, date, among)
+    return rest.withColumn(name, flag(F.lit(False))).unionAll(flag_first_date(near, name, patient, date, among))
+
+
 def flag_metastatic(
     lines: DataFrame,
     codes: Iterable[str] = METASTATIC,
@@ -113,7 +137,7 @@ def flagged_cohort(
 ) -> DataFrame:
     """Cohort lines with the ``first_diagnosis`` and ``secondary_diagnosis`` flags."""
     cohort = select_cohort(claims, cohort_codes)
-    return flag_metastatic(flag_first_date(cohort), metastatic_codes)
+    return flag_metastatic(flag_first_date_in_place(cohort), metastatic_codes)
 
 
 def patient_summary(

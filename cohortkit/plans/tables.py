@@ -20,8 +20,9 @@ from cohortkit.operators.cohort import (
     SERVICE_DATE,
     distinct_patients,
     first_date_lines,
-    flag_first_date,
+    flag_first_date_in_place,
     flagged_cohort,
+    near_first_date,
     select_cohort,
 )
 from cohortkit.operators.skew import keep_matching_spread
@@ -62,7 +63,7 @@ def build_first_diagnosis_record(
     cohort_lines: DataFrame, path: str, overwrite: bool = False, table: str | None = None
 ) -> DataFrame:
     """Save every cohort line on its patient's first date, ties and repeats kept."""
-    return tb.save_table(first_date_lines(cohort_lines), path, table=table, overwrite=overwrite)
+    return tb.save_table(first_date_lines(near_first_date(cohort_lines)[0]), path, table=table, overwrite=overwrite)
 
 
 def build_flagged_cohort(
@@ -147,7 +148,7 @@ def refresh_flag(spark: SparkSession, table: str, column: str = "first_diagnosis
     """Recompute the first-date flag of every row of a saved cohort table."""
     current = spark.table(table)
     base = current.drop(column)
-    return tb.rewrite_table(spark, table, flag_first_date(base, name=column).select(*current.columns))
+    return tb.rewrite_table(spark, table, flag_first_date_in_place(base, name=column).select(*current.columns))
 
 
 def prepare_analysis_database(
@@ -169,7 +170,7 @@ def prepare_analysis_database(
     cohort = saved("cohort_lines", select_cohort(claims))
     tables = {
         "cohort_lines": cohort,
-        "first_diagnosis_records": saved("first_diagnosis_records", first_date_lines(cohort)),
+        "first_diagnosis_records": saved("first_diagnosis_records", first_date_lines(near_first_date(cohort)[0])),
         "flagged_cohort": saved("flagged_cohort", flagged_cohort(cohort)),
         "flagged_pharmacy": saved("flagged_pharmacy", flagged_pharmacy(rx, cohort)),
         "progression": saved("progression", progression_table(cohort)),

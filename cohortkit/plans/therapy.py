@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortkit.functions.codes import METASTATIC, PHARMACY_NDC, THERAPIES, sql_list
 from cohortkit.functions.dates import completed_months
 from cohortkit.functions.flags import flag
-from cohortkit.operators.cohort import PATIENT, SERVICE_DATE, distinct_patients, flag_first_date, metastatic_filter
+from cohortkit.operators.cohort import PATIENT, SERVICE_DATE, distinct_patients, flag_first_date_in_place, metastatic_filter
 from cohortkit.operators.joins import keep_matching
 from cohortkit.operators.skew import keep_matching_spread
 from cohortkit.operators.therapy import BRAND, FILL_DATE, first_fills, net_paid
@@ -41,7 +41,7 @@ def flagged_pharmacy(
     """Pharmacy claims of cohort patients with ``first_diagnosis`` (on the patient's first
     fill date) and ``secondary_diagnosis`` (metastatic diagnosis on the claim) flags."""
     mine = keep_matching_spread(rx, distinct_patients(cohort_lines), PATIENT)
-    flagged = flag_first_date(mine, name="first_diagnosis", date=FILL_DATE, among=rx)  # rx: not to join twice
+    flagged = flag_first_date_in_place(mine, name="first_diagnosis", date=FILL_DATE, among=rx)  # rx: not to join twice
     return flagged.withColumn("secondary_diagnosis", flag(F.col("diagnosis_code").isin(list(codes))))
 
 

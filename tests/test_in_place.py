@@ -28,3 +28,8 @@ def lines_moved(result: DataFrame) -> int:
 def test_standard_claims_stay_in_place(claims):
     clean = standard.standardize_claims(claims)
     assert clean.count() == 401 and lines_moved(clean) <= 1
+
+
+def test_flagged_cohort_stays_in_place(claims):
+    flagged = flagged_cohort(claims)
+    assert flagged.count() == 402 and flagged.where("first_diagnosis = 1").count() == 4 and lines_moved(flagged) <= 4
