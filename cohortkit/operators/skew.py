@@ -9,7 +9,8 @@ Here the hot keys are found first: those with more rows than a task should hold.
 key's lines are spread over buckets of at most about that many rows by a deterministic hash
 of the whole line (so a retried task sends every line to the same bucket again), and the
 key list is replicated once per bucket for hot keys only.  The join then runs on
-``(key, salt)``, and cold keys are joined exactly as before.
+``(key, salt)``, and cold keys are joined exactly as before.  Each task holds its share of
+the key list in memory and lets the lines pass by, instead of sorting these.
 
 The list of hot keys is broadcast.  It has ``MOST_KEYS`` entries at most: from 100 billion
 rows on, the bucket size grows with the data instead.
@@ -50,7 +51,7 @@ def semi_join_bucketed(rows: DataFrame, keyed: DataFrame, key: str) -> DataFrame
     hot-key rule.  Columns and multiplicities of ``rows`` are unchanged.
     """
     left, right = _salted(rows, keyed, key)
-    return left.join(right, [key, "_salt"], "left_semi").select(*rows.columns)
+    return left.join(right.hint("shuffle_hash"), [key, "_salt"], "left_semi").select(*rows.columns)
 
 
 def _salted(rows: DataFrame, keyed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:

@@ -33,3 +33,8 @@ def test_standard_claims_stay_in_place(claims):
 def test_flagged_cohort_stays_in_place(claims):
     flagged = flagged_cohort(claims)
     assert flagged.count() == 402 and flagged.where("first_diagnosis = 1").count() == 4 and lines_moved(flagged) <= 4
+
+
+def test_lines_pass_the_cohort_patients_unsorted(claims):
+    plan = cohorts.cohort_patient_claims(claims)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
