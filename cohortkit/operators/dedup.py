@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from cohortkit.operators.sieve import may_repeat, split
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """One row per distinct row, NULL equal to NULL, arrays compared element by element."""
-    return df.distinct()
+def distinct_rows(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+    """One row per distinct row, NULL equal to NULL, arrays compared element by element.
+
+    Only rows that share their ``key`` with others are shuffled and compared, by all columns.
+    Any columns will do as key; the default is all.
+    """
+    repeated, alone = split(may_repeat(df, key or df.columns))
+    return alone.unionAll(repeated.distinct())
 
 
 def latest_versions(

@@ -83,7 +83,7 @@ PHARMACY_QUALITY_REPORT_SQL = (
 
 def distinct_claim_lines(claims: DataFrame) -> DataFrame:
     """One copy of each distinct line; restated lines (other file, receipt or charge) stay."""
-    return distinct_rows(claims)
+    return distinct_rows(claims, COPY_KEY)
 
 
 DISTINCT_CLAIM_LINES_SQL = "SELECT DISTINCT * FROM medical_claims"

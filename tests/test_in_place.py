@@ -38,3 +38,8 @@ def test_flagged_cohort_stays_in_place(claims):
 def test_lines_pass_the_cohort_patients_unsorted(claims):
     plan = cohorts.cohort_patient_claims(claims)._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_distinct_lines_stay_in_place(claims):
+    lines = quality.distinct_claim_lines(claims)
+    assert lines.count() == 401 and lines_moved(lines) <= 1
