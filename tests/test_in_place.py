@@ -43,3 +43,8 @@ def test_lines_pass_the_cohort_patients_unsorted(claims):
 def test_distinct_lines_stay_in_place(claims):
     lines = quality.distinct_claim_lines(claims)
     assert lines.count() == 401 and lines_moved(lines) <= 1
+
+
+def test_latest_versions_stay_in_place(claims):
+    latest = quality.latest_claim_versions(claims)
+    assert latest.count() == 401 and lines_moved(latest) <= 1
