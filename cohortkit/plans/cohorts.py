@@ -13,7 +13,7 @@ from cohortkit.operators.cohort import (
     distinct_patients,
     first_date_lines,
     flagged_patient_count as _flagged_patient_count,
-    flag_first_date,
+    flag_first_date_in_place,
     metastatic_filter,
     patient_summary,
     select_cohort,
@@ -154,7 +154,7 @@ def patient_missing_procedure(cohort_lines: DataFrame, patient_id: str | Column)
 
 def first_service_flag(claims: DataFrame) -> DataFrame:
     """Every line plus ``first_service_flag`` = 1 on its patient's first visit date."""
-    return flag_first_date(claims, name="first_service_flag")
+    return flag_first_date_in_place(claims, name="first_service_flag")
 
 
 FIRST_SERVICE_FLAG_SQL = (

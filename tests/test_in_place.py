@@ -48,3 +48,8 @@ def test_distinct_lines_stay_in_place(claims):
 def test_latest_versions_stay_in_place(claims):
     latest = quality.latest_claim_versions(claims)
     assert latest.count() == 401 and lines_moved(latest) <= 1
+
+
+def test_first_service_flags_stay_in_place(claims):
+    flagged = cohorts.first_service_flag(claims)
+    assert flagged.count() == 402 and flagged.where("first_service_flag = 1").count() == 4 and lines_moved(flagged) <= 4
