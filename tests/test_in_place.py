@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit.operators.cohort import flagged_cohort
+from cohortkit.operators.sieve import MAYBE, may_repeat
 from cohortkit.plans import cohorts, quality, standard
 from tests.rows import medical
 
@@ -50,6 +51,14 @@ def test_latest_versions_stay_in_place(claims):
     assert latest.count() == 401 and lines_moved(latest) <= 1
 
 
+def test_single_lines_stay_in_place_among_millions_of_repeated_ones(spark):
+    twice, once = 3_000_000, 200_000
+    lines = spark.range(2 * twice + once).select(F.when(F.col("id") < 2 * twice, F.col("id") % twice).otherwise(F.col("id")).alias("line"))
+    found = may_repeat(lines, ["line"]).where(MAYBE)
+    assert found.where(F.col("line") < twice).count() == 2 * twice
+    assert found.where(F.col("line") >= twice).count() < once / 100
+
+
 def test_first_service_flags_stay_in_place(claims):
     flagged = cohorts.first_service_flag(claims)
     assert flagged.count() == 402 and flagged.where("first_service_flag = 1").count() == 4 and lines_moved(flagged) <= 4
